@@ -218,11 +218,13 @@ def _paying_months(subs: DataFrame, as_of, max_months: int | None) -> DataFrame:
 # --------------------------------------------------------------------------- account MRR
 
 
-def account_monthly_mrr(subs: DataFrame, as_of, max_months: int | None = None) -> DataFrame:
-    """MRR per non-NULL account and month it pays, summed over overlapping subscriptions.
+def account_mrr_segments(subs: DataFrame, as_of, max_months: int | None = None) -> DataFrame:
+    """Stretches of months with constant positive MRR per non-NULL account.
 
-    Built from the account's change months: each stretch between two changes with
-    positive MRR is expanded into its months, so only paying account-months are made.
+    Columns ``account_id, segment_start, segment_end`` (inclusive) and ``mrr``. Each
+    account's segments cover exactly its paying months; consecutive segments may touch.
+    Reports that need sums or counts over account-months use these without expanding
+    them into one row per month.
     """
     changes = account_changes(subs, None, as_of).where(F.col("current_mrr") > 0)
     last = F.add_months(F.col("next_month"), -1)
@@ -232,8 +234,24 @@ def account_monthly_mrr(subs: DataFrame, as_of, max_months: int | None = None) -
         changes = changes.where(F.col("month") < cap)
     return changes.select(
         "account_id",
-        F.explode(F.sequence(F.col("month"), last, F.expr("INTERVAL 1 MONTH"))).alias("report_month"),
+        F.col("month").alias("segment_start"),
+        last.alias("segment_end"),
         F.col("current_mrr").alias("mrr"),
+        "first_active_month",
+    )
+
+
+def account_monthly_mrr(subs: DataFrame, as_of, max_months: int | None = None) -> DataFrame:
+    """MRR per non-NULL account and month it pays, summed over overlapping subscriptions.
+
+    Each segment of constant MRR is expanded into its months inside the task that
+    computed it, so only paying account-months are made and nothing more is shuffled.
+    """
+    segments = account_mrr_segments(subs, as_of, max_months)
+    return segments.select(
+        "account_id",
+        F.explode(F.sequence("segment_start", "segment_end", F.expr("INTERVAL 1 MONTH"))).alias("report_month"),
+        "mrr",
     )
 
 
@@ -251,15 +269,28 @@ def classify_movement() -> F.Column:
     )
 
 
-def mrr_movements(subs: DataFrame, churn: DataFrame, as_of, max_months: int | None = None) -> DataFrame:
+def paying_months(subs: DataFrame, as_of, max_months: int | None = None) -> DataFrame:
+    """Months in which some non-NULL account pays, among the months where billing changes."""
+    return _paying_months(subs, as_of, max_months)
+
+
+def mrr_movements(
+    subs: DataFrame,
+    churn: DataFrame,
+    as_of,
+    max_months: int | None = None,
+    months: DataFrame | None = None,
+) -> DataFrame:
     """Each account's month-over-month MRR change, classified.
 
     A row exists for every account-month whose MRR differs from the calendar month
     before, restricted to months in which some account pays: a fall into a month with
-    no payer is not reported.
+    no payer is not reported. ``months`` (see ``paying_months``) may be passed when
+    ``subs`` covers only some accounts but the paying months are company-wide.
     """
     changes = account_changes(subs, churn, as_of).where(F.col("mrr_delta") != 0)
-    months = _paying_months(subs, as_of, max_months)
+    if months is None:
+        months = _paying_months(subs, as_of, max_months)
     moved = changes.join(F.broadcast(months), "month", "left_semi").withColumnRenamed("month", "report_month")
     return moved.select(
         "report_month",

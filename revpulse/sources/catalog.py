@@ -1,0 +1,197 @@
+"""Publishing tables as immutable versions with an append-only manifest.
+
+A job never deletes or overwrites files. Every write goes to a new run folder
+``<root>/<layer>/<name>/run=<run_id>`` and is then recorded in the manifest
+(``<root>/_manifest``, a small Parquet table that only grows). Readers take the latest
+recorded run, so a rerun "replaces" a table by publishing a newer version, and a job
+that dies before recording its write leaves an unreferenced folder that readers
+ignore. Old versions stay available for audit and are pruned by storage lifecycle
+rules outside this library.
+
+Month-partitioned tables can also be refreshed month by month: a run writes only the
+months it recomputed, and the manifest maps each month to the run that holds it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+import os
+import time
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revpulse.session import scratch_path
+
+MANIFEST_SCHEMA = (
+    "layer string, name string, run_id string, path string, part string, "
+    "as_of date, note string, written_at timestamp"
+)
+
+
+def new_run_id() -> str:
+    """Sortable, unique-enough id of one job run (UTC time to the microsecond)."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return now.strftime("%Y%m%dT%H%M%S%f") + f"-{os.getpid() % 100000:05d}"
+
+
+def default_root(spark: SparkSession, location: str) -> str:
+    """A warehouse folder for one input location, below the shared checkpoint folder."""
+    digest = hashlib.sha1(os.path.abspath(location).encode()).hexdigest()[:12]
+    return scratch_path(spark, "revpulse-warehouse", digest)
+
+
+class Catalog:
+    """Versioned tables below ``root`` with an append-only manifest."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest_path = f"{self.root}/_manifest"
+
+    # manifest ---------------------------------------------------------------
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except Exception as exc:  # no manifest written yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def record(self, entries: list[tuple]) -> None:
+        """Append manifest rows ``(layer, name, run_id, path, part, as_of, note)``."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [tuple(e) + (now,) for e in entries]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def entries(self, layer: str, name: str) -> DataFrame | None:
+        m = self._manifest()
+        if m is None:
+            return None
+        return m.where((F.col("layer") == layer) & (F.col("name") == name))
+
+    # whole tables -------------------------------------------------------------
+    def table_path(self, layer: str, name: str, run_id: str) -> str:
+        return f"{self.root}/{layer}/{name}/run={run_id}"
+
+    def write(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        run_id: str,
+        as_of=None,
+        partition_by: list[str] | None = None,
+        note: str | None = None,
+    ) -> str:
+        """Write ``df`` as a new version of ``layer.name`` and record it."""
+        path = self.table_path(layer, name, run_id)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.record([(layer, name, run_id, path, None, _date(as_of), note)])
+        return path
+
+    def current_path(self, layer: str, name: str) -> str | None:
+        e = self.entries(layer, name)
+        if e is None:
+            return None
+        row = e.where(F.col("part").isNull()).orderBy(F.col("run_id").desc()).select("path").first()
+        return None if row is None else row["path"]
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        path = self.current_path(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no published version of {layer}.{name} below {self.root}")
+        return self.spark.read.parquet(path)
+
+    def exists(self, layer: str, name: str) -> bool:
+        return self.current_path(layer, name) is not None
+
+    # partitioned tables refreshed part by part -------------------------------
+    def parts_root(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/parts"
+
+    def write_parts(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        run_id: str,
+        parts: list,
+        part_col: str,
+        as_of=None,
+        notes: list[str] | None = None,
+    ) -> None:
+        """Write the rows of the given partition values as a new run and point those
+        parts at it (a part may end up empty). Other parts keep their current run.
+        ``notes`` are recorded in the same manifest commit, e.g. processed batch names.
+        """
+        path = f"{self.parts_root(layer, name)}/run={run_id}"
+        values = list(parts)
+        if values:
+            df.where(F.col(part_col).isin(values)).write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        entries = [(layer, name, run_id, path, str(p), _date(as_of), "part") for p in values]
+        entries += [(layer, name, run_id, path, None, _date(as_of), n) for n in (notes or [])]
+        if entries:
+            self.record(entries)
+
+    def notes(self, layer: str, name: str) -> set[str]:
+        e = self.entries(layer, name)
+        if e is None:
+            return set()
+        return {r["note"] for r in e.where(F.col("part").isNull() & F.col("note").isNotNull()).select("note").collect()}
+
+    def current_parts(self, layer: str, name: str) -> dict[str, str]:
+        """Partition value (as text) -> run id currently holding it."""
+        e = self.entries(layer, name)
+        if e is None:
+            return {}
+        latest = e.where(F.col("part").isNotNull()).groupBy("part").agg(F.max("run_id").alias("run_id")).collect()
+        return {r["part"]: r["run_id"] for r in latest}
+
+    def read_parts(self, layer: str, name: str, schema: str, part_col: str) -> DataFrame:
+        """The current content of a part-refreshed table.
+
+        Each part is read from the run holding it; the filter is on the partition
+        column, so Spark reads only those folders' files.
+        """
+        current = self.current_parts(layer, name)
+        empty = self.spark.createDataFrame([], schema)
+        if not current:
+            return empty
+        base = self.parts_root(layer, name)
+        by_run: dict[str, list[str]] = {}
+        for part, run in current.items():
+            by_run.setdefault(run, []).append(part)
+        frames = []
+        for run, parts in by_run.items():
+            try:
+                df = self.spark.read.schema(schema).parquet(f"{base}/run={run}")
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    continue
+                raise
+            frames.append(df.where(F.col(part_col).cast("string").isin(parts)))
+        if not frames:
+            return empty
+        columns = [f.split()[0] for f in schema.split(", ")]
+        return reduce(lambda a, b: a.unionByName(b), frames).select(*columns)
+
+
+def _date(value):
+    if value is None or isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
+
+def wait_for_distinct_run_id(previous: str) -> str:
+    """A run id strictly greater than ``previous`` (run ids are time based)."""
+    run = new_run_id()
+    while run <= previous:
+        time.sleep(0.001)
+        run = new_run_id()
+    return run
