@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from revpulse.operators import changes as change_ops
 from revpulse.sources.catalog import Catalog, new_run_id
-from revpulse.sources.schemas import SUBSCRIPTION_UPDATES
+from revpulse.sources.schemas import SUBSCRIPTION_UPDATES, SUBSCRIPTIONS
 from revpulse.streaming.common import DEFAULT_BUCKETS, bucket_of, file_stream, run_until_caught_up
 
 VALUES = change_ops.VALUE_COLUMNS
 WINNER_SCHEMA = (
     "subscription_id string, updated_at timestamp_ntz, _delete boolean, "
-    + ", ".join(f.strip() for f in SUBSCRIPTION_UPDATES.split(",")[1:14])
+    + ", ".join(SUBSCRIPTIONS.split(", ")[1:])
     + ", bucket int"
 )
 
