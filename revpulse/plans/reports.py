@@ -316,3 +316,13 @@ def run_quality_report(spark: SparkSession, location: str, as_of=None) -> DataFr
     return quality.quality_report(_models(spark, location, as_of).named_models())
 
 
+
+
+def run_account_segments_kmeans(spark: SparkSession, location: str, as_of=None, k: int = 4) -> DataFrame:
+    from revpulse.operators import segments
+
+    m = _models(spark, location, as_of)
+    features = segments.account_features(
+        m.accounts, m.usage_facts, m.ticket_facts, revenue_metrics.arr_as_of(m.stg_subscriptions, m.as_of), m.churn_events
+    )
+    return segments.account_segments_kmeans(features, k=k)
