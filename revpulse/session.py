@@ -42,14 +42,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep restart state write below this folder, which on a
-    cluster must be shared storage visible to every executor. When the setting is
-    missing (a laptop or a test), a folder under the system temp directory is chosen
-    and recorded in the session so later calls agree.
+    cluster must be shared storage visible to every executor. Only a local session
+    (tests, a laptop) without the setting gets a folder of its own, which is then
+    recorded in the session so later calls agree; a cluster session without the
+    setting is an error, because a machine-local folder would not survive the loss of
+    that machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running revpulse jobs")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="revpulse-ckpt-")
