@@ -16,7 +16,6 @@ from revpulse.operators import (
     quality,
     revenue,
     revenue_metrics,
-
     support,
     usage_analytics,
 )
