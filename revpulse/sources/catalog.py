@@ -8,8 +8,13 @@ that dies before recording its write leaves an unreferenced folder that readers
 ignore. Old versions stay available for audit and are pruned by storage lifecycle
 rules outside this library.
 
-Month-partitioned tables can also be refreshed month by month: a run writes only the
-months it recomputed, and the manifest maps each month to the run that holds it.
+Partitioned tables can also be refreshed part by part (a month or a key bucket): a run
+writes only the parts it recomputed, and the manifest maps each part to the run that
+holds it.
+
+One writer per root at a time is assumed: two jobs appending to the same manifest
+concurrently can collide in Spark's temporary output folder. Schedule jobs that share a
+root one after another, or give them separate roots.
 """
 
 from __future__ import annotations
