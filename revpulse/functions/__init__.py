@@ -1,4 +1,4 @@
-"""Column-level helpers: exact rounding, month arithmetic, label cleanup and skew handling."""
+"""Column-level helpers: exact rounding, month arithmetic and label cleanup."""
 
 from revpulse.functions.dates import month_start, months_between_starts, resolve_as_of, to_date
 from revpulse.functions.numeric import half_up_ratio, round_double_half_up

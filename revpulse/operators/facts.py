@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.dates import date_lit, month_start
 from revpulse.functions.numeric import half_up_ratio
-from revpulse.functions.skew import salted_left_join
 from revpulse.operators.staging import stage_accounts
 from revpulse.sources.schemas import columns_of
 
 
-def _lookup(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-    """Left join to a parent table; hot keys, when known, are salted across tasks."""
-    if hot is None:
-        return left.join(right, key, "left")
-    return salted_left_join(left, right, key, hot)
+def _lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join to a parent table. Adaptive execution splits the rows of a very frequent key.
+
+    Rows without a key match nothing; a stand-in key of their own spreads them over all tasks.
+    """
+    stand_in = F.concat(F.lit("\0"), F.xxhash64(*left.columns).cast("string"))
+    keyed = left.withColumn("_key", F.coalesce(F.col(key), stand_in))
+    parents = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key")
+    return keyed.join(parents, "_key", "left").drop("_key")
 
 
 def account_subscription_rollup(staged_subs: DataFrame) -> DataFrame:
@@ -103,11 +106,11 @@ def subscription_status() -> F.Column:
 
 
 def subscription_facts(
-    staged_subs: DataFrame, accounts: DataFrame, as_of, hot_accounts: DataFrame | None = None
+    staged_subs: DataFrame, accounts: DataFrame, as_of
 ) -> DataFrame:
     """Each staged subscription with its account's name and industry, duration and status."""
     names = accounts.select("account_id", "account_name", "industry")
-    joined = _lookup(staged_subs, names, "account_id", hot_accounts)
+    joined = _lookup(staged_subs, names, "account_id")
     duration = F.datediff(F.coalesce(F.col("end_date"), date_lit(as_of)), F.col("start_date")).cast("int")
     rest = [c for c in columns_of("subscriptions") if c not in ("subscription_id", "account_id")]
     return joined.select(
@@ -122,16 +125,14 @@ def subscription_facts(
     )
 
 
-def usage_facts(staged_usage: DataFrame, subs: DataFrame, hot_subscriptions: DataFrame | None = None) -> DataFrame:
+def usage_facts(staged_usage: DataFrame, subs: DataFrame) -> DataFrame:
     """Deduplicated usage rows with the owning account and minutes to two places.
 
     Every subscription row with the same id matches, so a subscription delivered twice
-    repeats its usage rows; orphans and NULL ids keep a NULL account. ``hot_subscriptions``
-    (see ``revpulse.functions.skew.hot_keys``) spreads a subscription that carries a
-    large share of usage over several join tasks.
+    repeats its usage rows; orphans and NULL ids keep a NULL account.
     """
     owners = subs.select("subscription_id", "account_id")
-    joined = _lookup(staged_usage, owners, "subscription_id", hot_subscriptions)
+    joined = _lookup(staged_usage, owners, "subscription_id")
     return joined.select(
         "usage_id",
         "subscription_id",

@@ -57,6 +57,39 @@ def monthly_usage(usage_facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_usage_of_owners(staged_usage: DataFrame, subs: DataFrame) -> DataFrame:
+    """``monthly_usage`` straight from deduplicated events, summed per subscription before the join.
+
+    The join to accounts then moves one row per subscription and month, however many events a
+    subscription has. A subscription delivered several times counts that often in the sums, as in
+    the facts, but its events are counted once per account.
+    """
+    per_subscription = (
+        staged_usage.where(F.col("subscription_id").isNotNull())
+        .groupBy("subscription_id", month_start("usage_date").alias("report_month"))
+        .agg(
+            F.count("usage_id").alias("_events"),
+            F.sum("usage_count").alias("_usage"),
+            F.sum("error_count").alias("_errors"),
+            F.count_if(F.col("is_beta_feature")).alias("_beta"),
+            F.sum("usage_duration_secs").alias("_secs"),
+        )
+    )
+    owners = (
+        subs.where(F.col("account_id").isNotNull())
+        .groupBy("subscription_id", "account_id").agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    per_account = per_subscription.join(owners, "subscription_id").groupBy("account_id", "report_month").agg(
+        F.sum("_events").alias("feature_events"),
+        F.sum(F.col("_usage") * F.col("_copies")).cast("long").alias("total_usage_count"),
+        F.sum(F.col("_errors") * F.col("_copies")).cast("long").alias("total_error_count"),
+        F.sum(F.col("_beta") * F.col("_copies")).alias("beta_feature_events"),
+        F.sum(F.col("_secs") * F.col("_copies")).cast("long").alias("_secs"),
+    )
+    minutes = half_up_ratio("_secs", F.lit(60), 2, as_decimal="decimal(28,2)")
+    return per_account.withColumn("total_usage_duration_mins", minutes).drop("_secs")
+
+
 def monthly_support(ticket_facts: DataFrame) -> DataFrame:
     """Per account and ticket month: tickets, satisfaction, escalations, low scores, hours, slowest tier.
 

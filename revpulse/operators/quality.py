@@ -163,7 +163,7 @@ def _reference_profile(child: DataFrame, column: str, parent: DataFrame, key: st
     marked = per_key.join(parents.withColumn("_found", F.lit(True)), column, "left")
     orphan = F.col(column).isNotNull() & F.col("_found").isNull()
     return marked.agg(
-        F.sum("_rows").cast("long").alias("child_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("child_rows"),
         F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("null_rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),

@@ -212,20 +212,20 @@ def churn_spike_alerts(summary: DataFrame, sigmas: float = 2.0) -> DataFrame:
     return stats.select("report_month", "churn_amount", "mean_churn", "stddev_churn", spike.alias("is_spike"))
 
 
-def mrr_forecast(summary: DataFrame, as_of, horizon: int = 12, lookback: int = 12) -> DataFrame:
+def mrr_forecast(summary: DataFrame, as_of, horizon: int = 12) -> DataFrame:
     """Linear-trend forecast of total MRR for the ``horizon`` months after the month of ``as_of``.
 
-    The trend is the least-squares line through the ending MRR of the last ``lookback``
+    The trend is the least-squares line through the ending MRR of all
     summary months up to the month of ``as_of``; the fit uses month-level sums, so its
     cost is independent of the number of accounts. Returns ``report_month, months_ahead,
     forecast_mrr, trend_slope, base_months``.
     """
     h = _as_of_month(as_of)
     hist = summary.where((F.col("report_month") <= h) & F.col("ending_mrr").isNotNull())
-    recent = hist.withColumn("_k", months_between_starts("report_month", h)).where(F.col("_k") > -lookback)
+    hist = hist.withColumn("_k", months_between_starts("report_month", h))
     x = F.col("_k").cast("double")
     y = F.col("ending_mrr").cast("double")
-    fit = recent.agg(
+    fit = hist.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),

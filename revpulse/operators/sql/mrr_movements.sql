@@ -1,30 +1,23 @@
 -- uses: account_monthly_mrr, churn_months
-WITH x_months AS (SELECT DISTINCT report_month FROM account_monthly_mrr),
-x_pairs AS (
-    SELECT report_month, account_id FROM account_monthly_mrr
-    UNION
-    SELECT CAST(report_month + INTERVAL 1 MONTH AS DATE), account_id FROM account_monthly_mrr
+-- Every month's revenue counts once as its own month's and once as the next month's past.
+WITH ledger AS (
+    SELECT account_id, report_month, mrr AS now, 0 AS past FROM account_monthly_mrr
+    UNION ALL
+    SELECT account_id, CAST(report_month + INTERVAL 1 MONTH AS DATE), 0, mrr FROM account_monthly_mrr
 ),
-x_first AS (SELECT account_id, min(report_month) AS first_active_month FROM account_monthly_mrr GROUP BY account_id),
-x_rows AS (
-    SELECT p.report_month, p.account_id, coalesce(c.mrr, 0) AS cur, coalesce(pr.mrr, 0) AS prev
-    FROM x_pairs p
-    JOIN x_months mo ON mo.report_month = p.report_month
-    LEFT JOIN account_monthly_mrr c ON c.account_id = p.account_id AND c.report_month = p.report_month
-    LEFT JOIN account_monthly_mrr pr
-      ON pr.account_id = p.account_id AND pr.report_month = CAST(p.report_month - INTERVAL 1 MONTH AS DATE)
+moved AS (
+    SELECT account_id, report_month, CAST(sum(now) AS DECIMAL(28,2)) AS current_mrr,
+           CAST(sum(past) AS DECIMAL(28,2)) AS previous_mrr,
+           (account_id, report_month) IN (SELECT (account_id, report_month) FROM churn_months) AS has_churn_event
+    FROM ledger
+    WHERE report_month IN (SELECT report_month FROM account_monthly_mrr)
+    GROUP BY account_id, report_month
+    HAVING sum(now) <> sum(past)
 )
-SELECT r.report_month, r.account_id,
-       CAST(r.cur AS DECIMAL(28,2)) AS current_mrr, CAST(r.prev AS DECIMAL(28,2)) AS previous_mrr,
-       CAST(r.cur - r.prev AS DECIMAL(28,2)) AS mrr_change,
-       cm.account_id IS NOT NULL AS has_churn_event, f.first_active_month,
-       CASE WHEN cm.account_id IS NOT NULL AND r.prev > 0 AND r.cur < r.prev THEN 'churn'
-            WHEN r.prev = 0 AND r.cur > 0 AND r.report_month = f.first_active_month THEN 'new'
-            WHEN r.prev = 0 AND r.cur > 0 AND r.report_month > f.first_active_month THEN 'reactivation'
-            WHEN r.cur > r.prev AND r.prev > 0 THEN 'expansion'
-            WHEN r.cur < r.prev AND r.prev > 0 THEN 'contraction'
-            ELSE 'retained' END AS movement_type
-FROM x_rows r
-LEFT JOIN x_first f ON f.account_id = r.account_id
-LEFT JOIN churn_months cm ON cm.account_id = r.account_id AND cm.report_month = r.report_month
-WHERE r.cur <> r.prev
+SELECT report_month, account_id, current_mrr, previous_mrr,
+       CAST(current_mrr - previous_mrr AS DECIMAL(28,2)) AS mrr_change, has_churn_event, first_active_month,
+       if(current_mrr > previous_mrr,
+          if(previous_mrr > 0, 'expansion', if(report_month = first_active_month, 'new', 'reactivation')),
+          if(has_churn_event, 'churn', 'contraction')) AS movement_type
+FROM moved
+JOIN (SELECT account_id, min(report_month) AS first_active_month FROM account_monthly_mrr GROUP BY ALL) USING (account_id)

@@ -318,21 +318,15 @@ def run_validate_and_quarantine_sources(spark: SparkSession, location: str, targ
 # --------------------------------------------------------------------------- change feed
 
 
-def _current_subscriptions(spark: SparkSession, location: str, catalog: Catalog) -> DataFrame:
-    if catalog.exists("state", "subscriptions"):
-        return catalog.read("state", "subscriptions")
-    return read_source(spark, "subscriptions", location)
-
-
 def run_merge_subscription_state(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Upsert the change feed into the stored subscription state and return it.
 
-    The first run starts from the raw subscriptions; later runs start from the stored
-    state. Re-applying a feed changes nothing, so reruns are safe.
+    Every run starts from the given subscriptions, so a replaced table is taken up and a
+    rerun gives the same state.
     """
     catalog = _catalog(spark, location, target)
     merged = change_ops.merge_subscription_state(
-        _current_subscriptions(spark, location, catalog), read_source(spark, "subscription_updates", location)
+        read_source(spark, "subscriptions", location), read_source(spark, "subscription_updates", location)
     )
     catalog.write(merged, "state", "subscriptions", new_run_id())
     return catalog.read("state", "subscriptions")

@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.functions.dates import resolve_as_of
-from revpulse.functions.skew import hot_keys
 from revpulse.operators import analyses, facts, health, revenue, staging
 from revpulse.sources.readers import Sources
 
@@ -31,13 +30,11 @@ class ModelSet:
         as_of=None,
         max_months: int | None = None,
         health_config: health.HealthConfig = health.DEFAULT_HEALTH,
-        salt_hot_keys: bool = True,
     ):
         self.sources = sources
         self.as_of = resolve_as_of(as_of)
         self.max_months = max_months
         self.health_config = health_config
-        self.salt_hot_keys = salt_hot_keys
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, as_of=None, max_months: int | None = None, **kw) -> "ModelSet":
@@ -99,25 +96,17 @@ class ModelSet:
         return staging.stage_churn_events(self.churn_events)
 
     # transform
-    @cached_property
-    def hot_subscriptions(self) -> DataFrame | None:
-        return hot_keys(self.feature_usage, "subscription_id") if self.salt_hot_keys else None
-
-    @cached_property
-    def hot_accounts(self) -> DataFrame | None:
-        return hot_keys(self.subscriptions, "account_id") if self.salt_hot_keys else None
-
     @cached_property
     def account_dimension(self) -> DataFrame:
         return facts.account_dimension(self.accounts, self.stg_subscriptions, self.churn_events, self.as_of)
 
     @cached_property
     def subscription_facts(self) -> DataFrame:
-        return facts.subscription_facts(self.stg_subscriptions, self.accounts, self.as_of, self.hot_accounts)
+        return facts.subscription_facts(self.stg_subscriptions, self.accounts, self.as_of)
 
     @cached_property
     def usage_facts(self) -> DataFrame:
-        return facts.usage_facts(self.stg_feature_usage, self.subscriptions, self.hot_subscriptions)
+        return facts.usage_facts(self.stg_feature_usage, self.subscriptions)
 
     @cached_property
     def ticket_facts(self) -> DataFrame:
@@ -133,7 +122,7 @@ class ModelSet:
 
     @cached_property
     def monthly_usage(self) -> DataFrame:
-        return health.monthly_usage(self.usage_facts)
+        return health.monthly_usage_of_owners(self.stg_feature_usage, self.subscriptions)
 
     @cached_property
     def monthly_support(self) -> DataFrame:

@@ -67,11 +67,16 @@ def read_source(spark: SparkSession, name: str, location: str, strict: bool = Fa
 def load_csv(spark: SparkSession, name: str, path: str, header: bool = True) -> DataFrame:
     """Load a delimited export of a raw table with its declared schema.
 
-    Malformed rows make the read fail instead of being silently turned into NULLs.
+    Malformed rows make the read fail instead of being silently turned into NULLs, and so does a
+    header whose names or order differ from the declared columns. Quoted text may hold line
+    breaks, and quotes written twice.
     """
     return (
         spark.read.schema(schema_of(name))
         .option("header", header)
+        .option("enforceSchema", not header)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)

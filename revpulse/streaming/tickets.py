@@ -16,8 +16,11 @@ HOURLY_SCHEMA = "hour_start timestamp_ntz, priority string, tickets bigint, esca
 
 def hourly_intake(tickets: DataFrame) -> DataFrame:
     """Tickets and escalations per hour of submission and normalised priority."""
+    at = F.col("submitted_at")
+    # Built from its fields, so that no time zone's missing or repeated hour can shift it.
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
     return tickets.groupBy(
-        F.date_trunc("hour", F.col("submitted_at")).cast("timestamp_ntz").alias("hour_start"),
+        hour.alias("hour_start"),
         normalized_label("priority").alias("priority"),
     ).agg(F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("escalation_flag")).alias("escalated"))
 

@@ -1,4 +1,4 @@
-"""Exact rounding and the hot-key salted join."""
+"""Exact rounding."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revpulse.functions.numeric import half_up_ratio
-from revpulse.functions.skew import hot_keys, salted_left_join
 from tests.conftest import frame
 
 
@@ -35,22 +34,3 @@ def test_half_up_ratio_edges(spark):
     df = frame(spark, "n long, d long", [(1, 8), (-1, 8), (5, 0), (None, 3), (2, 3)])
     got = [r[0] for r in df.select(half_up_ratio("n", "d", 2)).collect()]
     assert got == [0.13, -0.13, None, None, 0.67]
-
-
-def test_salted_join_equals_plain_join(spark):
-    left = frame(
-        spark,
-        "k string, v int",
-        [("hot", i) for i in range(200)] + [("cold", 1), ("cold", 1), (None, 5), ("orphan", 2)],
-    )
-    right = frame(spark, "k string, w string", [("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "n")])
-    hot = hot_keys(left, "k", min_share=0.2, sample_fraction=1.0)
-    assert [r["k"] for r in hot.collect()] == ["hot"]
-    plain = sorted(map(tuple, left.join(right, "k", "left").collect()), key=str)
-    salted = sorted(map(tuple, salted_left_join(left, right, "k", hot, salts=8).collect()), key=str)
-    assert salted == plain
-
-
-def test_hot_key_list_is_bounded(spark):
-    df = spark.range(1000).select((F.col("id") % 7).cast("string").alias("k"))
-    assert hot_keys(df, "k", min_share=0.25, sample_fraction=1.0).count() <= 4
