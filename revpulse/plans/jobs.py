@@ -392,6 +392,6 @@ def run_incremental_subscription_spine(
     """Refresh the stored spine after the change feed, rewriting only touched months."""
     as_of = resolve_as_of(as_of)
     catalog = Catalog(spark, (target or default_root(spark, location)) + f"/spine-{as_of.isoformat()}")
-    base = read_source(spark, "subscriptions", location)
+    base = change_ops.base_state(read_source(spark, "subscriptions", location))
     feed = read_source(spark, "subscription_updates", location)
     return refresh_spine(catalog, base, feed, as_of)
