@@ -12,8 +12,7 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and shuffle partition
-# counts from runtime statistics; skew-join splitting is the second line of defence
-# behind the explicit hot-key handling in ``revpulse.functions.skew``.
+# counts from runtime statistics; skew-join splitting spreads the rows of very frequent keys.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

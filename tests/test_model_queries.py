@@ -89,10 +89,10 @@ def test_regression_matches_numpy_least_squares(spark, small):
     assert np.allclose([got[t] for t in health_analytics.WEIGHT_TERMS], coef, atol=1e-6)
 
 
-def test_forecast_follows_the_recent_trend(spark, small):
+def test_forecast_follows_the_trend_of_all_months(spark, small):
     summary = reports.run_mrr_summary(spark, small, as_of="2024-06-15")
     hist = sorted((r["report_month"], float(r["ending_mrr"])) for r in summary.collect() if r["report_month"].isoformat() <= "2024-06-01")
-    y = np.array([v for _, v in hist[-12:]])
+    y = np.array([v for _, v in hist])
     x = np.arange(-len(y) + 1, 1, dtype=float)
     slope, intercept = np.polyfit(x, y, 1)
     rows = sorted(reports.run_mrr_forecast(spark, small, as_of="2024-06-15").collect(), key=lambda r: r["months_ahead"])
