@@ -142,12 +142,15 @@ def build_models(models: ModelSet, catalog: Catalog, run: str) -> dict[str, Data
         "ticket_facts": models.ticket_facts,
         "churn_facts": models.churn_facts,
         "subscription_spine": models.subscription_spine,
-        "health_scorecard": models.health_scorecard,
     }
     for name, df in transform.items():
         part = ["report_month"] if name == "subscription_spine" else None
         catalog.write(df, "transform", name, run, models.as_of, partition_by=part)
         built[name] = catalog.read("transform", name)
+    usage, support = health.monthly_usage(built["usage_facts"]), health.monthly_support(built["ticket_facts"])
+    scorecard = health.health_scorecard(usage, support, models.health_config)
+    catalog.write(scorecard, "transform", "health_scorecard", run, models.as_of)
+    built["health_scorecard"] = catalog.read("transform", "health_scorecard")
 
     waterfall = models.mrr_waterfall
     catalog.write(waterfall, "reporting", "mrr_waterfall", run, models.as_of)
@@ -157,9 +160,31 @@ def build_models(models: ModelSet, catalog: Catalog, run: str) -> dict[str, Data
     built["mrr_summary"] = catalog.read("reporting", "mrr_summary")
     catalog.write(health.health_summary(built["health_scorecard"]), "reporting", "health_summary", run, models.as_of)
     built["health_summary"] = catalog.read("reporting", "health_summary")
+    for layer, names in (("transform", TRANSFORM), ("reporting", REPORTING)):
+        for name in names:
+            catalog.publish(layer, name)
     return built
 
 
+def store_quality_report(built: dict[str, DataFrame], catalog: Catalog, run: str, as_of: dt.date) -> DataFrame:
+    """Run the declared checks on the stored models and keep the report with its ``as_of``."""
+    report = quality.quality_report({CHECK_NAMES[k]: v for k, v in built.items()})
+    catalog.write(report.withColumn("as_of", date_lit(as_of)), "reporting", "quality_report", run, as_of)
+    catalog.publish("reporting", "quality_report")
+    return catalog.read("reporting", "quality_report")
+
+
+def run_quality_report(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Build all models, then run the 49 declared checks on the stored tables.
+
+    The report is stored with the run's ``as_of``; returns one row per check.
+    """
+    models = ModelSet.at(spark, location, as_of)
+    catalog = _catalog(spark, location, target)
+    run = new_run_id()
+    return store_quality_report(build_models(models, catalog, run), catalog, run, models.as_of).drop("as_of")
+
+
 def run_build_all_models(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
     """Full rebuild: 5 staging views, 7 transform and 3 reporting tables, then the 49
     declared checks, stored with the run's ``as_of``. Failing checks are reported, not
@@ -168,10 +193,7 @@ def run_build_all_models(spark: SparkSession, location: str, as_of=None, target:
     catalog = _catalog(spark, location, target)
     run = new_run_id()
     built = build_models(models, catalog, run)
-    report = quality.quality_report({CHECK_NAMES[k]: v for k, v in built.items()}).withColumn(
-        "as_of", date_lit(models.as_of)
-    )
-    catalog.write(report, "reporting", "quality_report", run, models.as_of)
+    store_quality_report(built, catalog, run, models.as_of)
     layers = {**{n: "staging" for n in STAGING}, **{n: "transform" for n in TRANSFORM}, **{n: "reporting" for n in REPORTING}}
     counts = [
         built[name].agg(F.count(F.lit(1)).alias("row_count")).select(

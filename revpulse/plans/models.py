@@ -177,23 +177,3 @@ class ModelSet:
     @cached_property
     def health_vs_downside(self) -> DataFrame:
         return analyses.health_vs_downside(self.health_summary, self.mrr_waterfall)
-
-    def named_models(self) -> dict[str, DataFrame]:
-        """The fifteen published relations under their model names."""
-        return {
-            "stg_accounts": self.stg_accounts,
-            "stg_subscriptions": self.stg_subscriptions,
-            "stg_feature_usage": self.stg_feature_usage,
-            "stg_support_tickets": self.stg_support_tickets,
-            "stg_churn_events": self.stg_churn_events,
-            "dim_accounts": self.account_dimension,
-            "fct_subscriptions": self.subscription_facts,
-            "fct_feature_usage": self.usage_facts,
-            "fct_support_tickets": self.ticket_facts,
-            "fct_churn_events": self.churn_facts,
-            "monthly_subscription_spine": self.subscription_spine,
-            "fct_account_health_scorecard": self.health_scorecard,
-            "reporting_mrr_waterfall": self.mrr_waterfall,
-            "reporting_mrr_summary": self.mrr_summary,
-            "reporting_account_health_summary": self.health_summary,
-        }

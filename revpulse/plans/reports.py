@@ -310,13 +310,6 @@ def run_check_no_negative_mrr(spark: SparkSession, location: str, as_of=None, ma
     return quality.check_no_negative_mrr(_models(spark, location, as_of, max_months).subscription_spine)
 
 
-def run_quality_report(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    """The 49 declared checks over models planned from the raw tables (nothing stored)."""
-    return quality.quality_report(_models(spark, location, as_of).named_models())
-
-
-
-
 def run_account_segments_kmeans(spark: SparkSession, location: str, as_of=None, k: int = 4) -> DataFrame:
     from revpulse.operators import segments
 

@@ -10,7 +10,11 @@ rules outside this library.
 
 Partitioned tables can also be refreshed part by part (a month or a key bucket): a run
 writes only the parts it recomputed, and the manifest maps each part to the run that
-holds it.
+holds it. Tables that belong together are staged first and recorded in one manifest
+append, so readers and restarted jobs see all of a run or nothing of it.
+
+``publish`` gives the current version of a table a name that every session sharing the
+metastore can query, ``<layer>.<name>``.
 
 One writer per root at a time is assumed: two jobs appending to the same manifest
 concurrently can collide in Spark's temporary output folder. Schedule jobs that share a
@@ -22,7 +26,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +96,8 @@ class Catalog:
     ) -> str:
         """Write ``df`` as a new version of ``layer.name`` and record it."""
         path = self.table_path(layer, name, run_id)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -116,40 +121,46 @@ class Catalog:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
+    def publish(self, layer: str, name: str) -> None:
+        """Point the named view ``<layer>.<name>`` at the current version of the table."""
+        path = self.current_path(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no published version of {layer}.{name} below {self.root}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        source = path.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{source}`")
+
     # partitioned tables refreshed part by part -------------------------------
     def parts_root(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/parts"
 
-    def write_parts(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        run_id: str,
-        parts: list,
-        part_col: str,
-        as_of=None,
-        notes: list[str] | None = None,
-    ) -> None:
-        """Write the rows of the given partition values as a new run and point those
-        parts at it (a part may end up empty). Other parts keep their current run.
-        ``notes`` are recorded in the same manifest commit, e.g. processed batch names.
+    def stage_parts(
+        self, df: DataFrame, layer: str, name: str, run_id: str, parts: list, part_col: str, as_of=None
+    ) -> list[tuple]:
+        """Write the rows of the given partition values as a new run, not yet visible.
+
+        Returns the entries that point those parts at the run (a part may end up empty) once
+        they are given to ``record``. Other parts keep their current run.
         """
+        if not parts:
+            return []
         path = f"{self.parts_root(layer, name)}/run={run_id}"
-        values = list(parts)
-        if values:
-            df.where(F.col(part_col).isin(values)).write.mode("errorifexists").partitionBy(part_col).parquet(path)
-        entries = [(layer, name, run_id, path, str(p), _date(as_of), "part") for p in values]
-        entries += [(layer, name, run_id, path, None, _date(as_of), n) for n in (notes or [])]
+        rows = df.where(F.col(part_col).isin(list(parts))).hint("rebalance", part_col)
+        rows.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        return [(layer, name, run_id, path, str(p), _date(as_of), "part") for p in parts]
+
+    def staged(self, layer: str, name: str, run_id: str, schema: str) -> DataFrame:
+        """The rows that ``stage_parts`` wrote in one run, recorded or not."""
+        return self.spark.read.schema(schema).parquet(f"{self.parts_root(layer, name)}/run={run_id}")
+
+    def write_parts(
+        self, df: DataFrame, layer: str, name: str, run_id: str, parts: list, part_col: str, as_of=None
+    ) -> None:
+        """Write the given parts of one table as a new run and make them current."""
+        entries = self.stage_parts(df, layer, name, run_id, parts, part_col, as_of)
         if entries:
             self.record(entries)
 
-    def notes(self, layer: str, name: str) -> set[str]:
-        e = self.entries(layer, name)
-        if e is None:
-            return set()
-        return {r["note"] for r in e.where(F.col("part").isNull() & F.col("note").isNotNull()).select("note").collect()}
-
     def current_parts(self, layer: str, name: str) -> dict[str, str]:
         """Partition value (as text) -> run id currently holding it."""
         e = self.entries(layer, name)
@@ -191,12 +202,3 @@ def _date(value):
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
-
-
-def wait_for_distinct_run_id(previous: str) -> str:
-    """A run id strictly greater than ``previous`` (run ids are time based)."""
-    run = new_run_id()
-    while run <= previous:
-        time.sleep(0.001)
-        run = new_run_id()
-    return run

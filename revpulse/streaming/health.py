@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.dates import month_start
 from revpulse.operators import facts, health
 from revpulse.plans.incremental import IncrementalUsageFacts
-from revpulse.sources.catalog import Catalog, new_run_id
+from revpulse.sources.catalog import new_run_id
 from revpulse.sources.schemas import SUPPORT_TICKETS
 from revpulse.streaming.common import file_stream, run_until_caught_up
 
@@ -42,8 +41,7 @@ class AccountHealthStream:
     ):
         self.spark = spark
         self.ticket_landing = ticket_landing
-        self.usage = IncrementalUsageFacts(spark, usage_landing, subscriptions, f"{root}/account-health")
-        self.usage.merge_batch = self._usage_batch(self.usage.merge_batch)
+        self.usage = _ScoredUsage(spark, usage_landing, subscriptions, f"{root}/account-health", self)
         self.catalog = self.usage.catalog
         self.ticket_checkpoint = f"{root}/account-health/_tickets"
 
@@ -53,41 +51,45 @@ class AccountHealthStream:
     def scorecard(self) -> DataFrame:
         return self.catalog.read_parts(self.layer, "health_scorecard", SCORECARD_SCHEMA, "report_month")
 
-    def _rescore(self, months: list) -> None:
-        if not months:
-            return
-        usage = self.usage.stored().where(F.col("usage_month").isin(months)).drop("usage_month")
-        tickets = self.tickets().where(F.col("ticket_month").isin(months))
+    def rescore(self, usage: DataFrame, tickets: DataFrame, months: list, run: str) -> list[tuple]:
+        """Stage the scorecard of ``months`` from all their facts; returns its catalog entries."""
         card = health.health_scorecard(health.monthly_usage(usage), health.monthly_support(tickets))
-        self.catalog.write_parts(card, self.layer, "health_scorecard", new_run_id(), months, "report_month")
-
-    def _usage_batch(self, merge):
-        def handler(batch: DataFrame, batch_id: int) -> list:
-            months = merge(batch, batch_id)
-            self._rescore(months)
-            return months
-
-        return handler
+        return self.catalog.stage_parts(card, self.layer, "health_scorecard", run, months, "report_month")
 
-    def _ticket_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def merge_tickets(self, batch: DataFrame, batch_id: int) -> None:
+        run = new_run_id()
         new = facts.ticket_facts(batch)
         months = sorted(r["ticket_month"] for r in new.select("ticket_month").distinct().collect())
         if not months:
             return
         prior = self.tickets().where(F.col("ticket_month").isin(months))
         content = prior.join(new.select("ticket_id"), "ticket_id", "left_anti").unionByName(new.select(*prior.columns))
-        self.catalog.write_parts(content, self.layer, "ticket_facts", new_run_id(), months, "ticket_month")
-        self._rescore(months)
+        entries = self.catalog.stage_parts(content, self.layer, "ticket_facts", run, months, "ticket_month")
+        tickets = self.catalog.staged(self.layer, "ticket_facts", run, TICKET_FACTS_SCHEMA)
+        usage = self.usage.stored().where(F.col("usage_month").isin(months)).drop("usage_month")
+        self.catalog.record(entries + self.rescore(usage, tickets, months, run))
 
     def run(self) -> DataFrame:
         self.usage.run()
         tickets = file_stream(self.spark, self.ticket_landing, SUPPORT_TICKETS)
-        run_until_caught_up(tickets, self._ticket_batch, self.ticket_checkpoint)
+        run_until_caught_up(tickets, self.merge_tickets, self.ticket_checkpoint)
         return self.scorecard().select(
             "account_id", "report_month", "feature_events", "support_tickets_count", "health_score", "health_tier"
         )
 
 
+class _ScoredUsage(IncrementalUsageFacts):
+    """Usage facts that are committed together with the scores of their months."""
+
+    def __init__(self, spark: SparkSession, landing: str, subscriptions: DataFrame, root: str, owner: AccountHealthStream):
+        super().__init__(spark, landing, subscriptions, root)
+        self.owner = owner
+
+    def derive(self, usage: DataFrame, months: list, run: str) -> list[tuple]:
+        tickets = self.owner.tickets().where(F.col("ticket_month").isin(months))
+        return self.owner.rescore(usage, tickets, months, run)
+
+
 def streaming_account_health(
     spark: SparkSession, usage_landing: str, ticket_landing: str, subscriptions: DataFrame, root: str
 ) -> DataFrame:

@@ -71,14 +71,9 @@ class UsageMonthlyStream(IncrementalUsageFacts):
     def monthly(self) -> DataFrame:
         return self.catalog.read_parts(self.layer, "monthly_usage", MONTHLY_SCHEMA, "report_month")
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> list:
-        months = super().merge_batch(batch, batch_id)
-        if months:
-            facts = self.stored().where(F.col("usage_month").isin(months)).drop("usage_month")
-            self.catalog.write_parts(
-                health.monthly_usage(facts), self.layer, "monthly_usage", new_run_id(), months, "report_month"
-            )
-        return months
+    def derive(self, usage: DataFrame, months: list, run: str) -> list[tuple]:
+        monthly = health.monthly_usage(usage)
+        return self.catalog.stage_parts(monthly, self.layer, "monthly_usage", run, months, "report_month")
 
     def run(self, files_per_batch: int = 1) -> DataFrame:
         super().run(files_per_batch)

@@ -117,3 +117,13 @@ def test_hourly_stream_counts_late_rows(spark):
     _land(landing, 1, [_ticket("t3", t(2024, 5, 1, 9, 59), "HIGH", True), _ticket("t4", t(2024, 6, 1, 0, 0), None, False)], TICKET_SCHEMA)
     got = {(r["hour_start"], r["priority"]): (r["tickets"], r["escalated"]) for r in TicketHourlyStream(spark, landing, root).run().collect()}
     assert got == {(t(2024, 5, 1, 9), "high"): (3, 2), (t(2024, 6, 1, 0), None): (1, 0)}
+
+
+def test_quality_report_is_stored_and_tables_have_names(spark, data_dir):
+    target = tempfile.mkdtemp(prefix="revpulse-target-")
+    report = jobs.run_quality_report(spark, os.path.join(data_dir, "odd"), "2024-12-31", target)
+    stored = Catalog(spark, target).read("reporting", "quality_report")
+    assert report.count() == stored.where("as_of = DATE'2024-12-31'").count() == 49
+    session = spark.newSession()
+    assert session.table("reporting.quality_report").count() == 49
+    assert session.table("transform.usage_facts").count() == Catalog(spark, target).read("transform", "usage_facts").count()

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from revpulse.operators import changes, quality, revenue
-from tests.conftest import table
+from tests.conftest import frame, table
 
 T = dt.datetime
 
@@ -101,3 +101,28 @@ def test_history_versions(spark):
         ("s3", None): (None, "Basic"),
         ("s4", T(2024, 9, 1)): (None, "Pro"),
     }
+
+
+def test_quality_report_counts_the_failures_of_every_check(spark):
+    # Every checked column holds one repeated, unaccepted value and a NULL.
+    models = {}
+    for model, checks in quality.MODEL_CHECKS.items():
+        names = sorted({column for _, column, _ in checks} - {"mrr_amount", "discrepancy"})
+        value = "parent" if model == "stg_accounts" else "child"
+        rows = [[value] * len(names), [value] * len(names), [None] * len(names)]
+        extra = {"monthly_subscription_spine": "mrr_amount", "stg_subscriptions": "mrr_amount"}.get(model)
+        ddl = ", ".join(f"{n} string" for n in names)
+        if extra:
+            ddl += f", {extra} int"
+            rows = [r + [amount] for r, amount in zip(rows, (-1, 5, None))]
+        if model == "reporting_mrr_summary":
+            ddl += ", beginning_mrr decimal(28,2), net_mrr_change decimal(28,2), ending_mrr decimal(28,2)"
+            rows = [r + [Decimal(1), Decimal(1), Decimal(end)] for r, end in zip(rows, (2, 4, 5))]
+        models[model] = frame(spark, ddl, [tuple(r) for r in rows])
+    expected = {"unique": 1, "not_null": 1, "accepted_values": 1, "relationships": 2, "no_negative_mrr": 1, "waterfall_balances": 2}
+    found = quality.quality_report(models).collect()
+    assert len(found) == 49
+    assert {(r["model_name"], r["check_type"], r["column_name"]): r["failures"] for r in found} == {
+        (model, kind, column): expected[kind] for model, checks in quality.MODEL_CHECKS.items() for kind, column, _ in checks
+    }
+    assert not any(r["passed"] for r in found)
