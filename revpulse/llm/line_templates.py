@@ -50,6 +50,7 @@ def find_boilerplate_lines(
         .groupBy("template").agg(F.count("*").alias("contexts"), F.sum("count").alias("rows"))
         .where((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") >= F.col("rows")))
         .select("template")
+        .checkpoint()  # with its size known, Spark broadcasts it if small and splits frequent templates if not
     )
     return keyed.join(recurring, "template").groupBy("id", "body").agg(F.collect_set("number").alias("drop"))
 
