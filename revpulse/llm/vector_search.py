@@ -70,7 +70,11 @@ class CentroidGraph:
 
 
 def balanced_centroids(sample: np.ndarray, count: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
-    """k-means centres in which a list that has grown too long loses vectors to its neighbours."""
+    """k-means centres in which a list that has grown too long loses vectors to its neighbours.
+
+    Lists that stay far below the average size are dissolved in the end: a query that reads only
+    such a list, around a few outliers, would find too few neighbours.
+    """
     rng = np.random.default_rng(seed)
     centres = sample[rng.permutation(len(sample))[:count]].copy()
     penalty = np.zeros(len(centres))
@@ -82,7 +86,8 @@ def balanced_centroids(sample: np.ndarray, count: int, rounds: int = 12, seed: i
         np.add.at(sums, own, sample)
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
         penalty += 0.05 * away.std() * (sizes / max(sizes.mean(), 1) - 1)
-    return centres
+    sizes = np.bincount(((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1), minlength=len(centres))
+    return centres[4 * sizes >= sizes.mean()]
 
 
 def nearest_neighbours(
