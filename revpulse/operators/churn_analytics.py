@@ -84,3 +84,44 @@ def trial_conversion(staged_subs: DataFrame) -> DataFrame:
     return grouped.withColumn(
         "conversion_pct", half_up_ratio("converted_accounts", "trial_accounts", 2, scale=100)
     )
+
+
+def churn_event_reconciliation(movements: DataFrame, churned: DataFrame, as_of) -> DataFrame:
+    """Churn months without lost revenue, and months that lose all revenue without a churn event.
+
+    ``churned`` is ``revenue.churn_months`` output. ``nearest_month`` is the account's closest month
+    of the missing kind (the earlier of two), which tells a misdated event from a missing one. Both
+    inputs are folded into one row per account and month, so a window finds the months around it.
+    """
+    h = month_start(date_lit(as_of))
+    keys = ["account_id", "report_month"]
+    losses = movements.where(F.col("mrr_change") < 0).select(*keys, "previous_mrr", (F.col("current_mrr") == 0).alias("_all"))
+    events = churned.select(*keys, F.lit(True).alias("_event"))
+    months = (
+        losses.unionByName(events, allowMissingColumns=True)
+        .where(F.col("report_month") <= h)
+        .groupBy(*keys)
+        .agg(F.max("previous_mrr").alias("_lost"), F.max("_all").alias("_all"), F.max("_event").alias("_event"))
+    )
+    by_account = Window.partitionBy("account_id").orderBy("report_month")
+    before, after = by_account.rowsBetween(Window.unboundedPreceding, -1), by_account.rowsBetween(1, Window.unboundedFollowing)
+    month = F.col("report_month")
+    loss, event = F.when(F.col("_lost").isNotNull(), month), F.when(F.col("_event"), month)
+    around = months.select(
+        "*",
+        *[F.max(kind).over(before).alias(f"_{name}_before") for name, kind in (("loss", loss), ("event", event))],
+        *[F.min(kind).over(after).alias(f"_{name}_after") for name, kind in (("loss", loss), ("event", event))],
+    )
+    unmatched_event = F.col("_event").isNotNull() & F.col("_lost").isNull()
+    found = around.where(unmatched_event | (F.col("_event").isNull() & F.col("_all"))).select(
+        *keys,
+        F.when(unmatched_event, "event_without_loss").otherwise("loss_without_event").alias("issue"),
+        F.coalesce("_lost", F.lit(0)).cast(MONEY).alias("lost_mrr"),
+        F.when(unmatched_event, F.col("_loss_before")).otherwise(F.col("_event_before")).alias("_before"),
+        F.when(unmatched_event, F.col("_loss_after")).otherwise(F.col("_event_after")).alias("_after"),
+    )
+    later_is_nearer = months_between_starts("_after", month) < months_between_starts(month, "_before")
+    nearest = F.when(F.col("_before").isNull() | later_is_nearer, F.col("_after")).otherwise(F.col("_before"))
+    return found.withColumn("nearest_month", nearest).select(
+        *keys, "issue", "lost_mrr", "nearest_month", months_between_starts("nearest_month", month).alias("months_apart")
+    )

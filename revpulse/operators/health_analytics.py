@@ -5,7 +5,7 @@ current health, the tier Markov chain and a least-squares fit of churn on the sc
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.dates import date_lit, month_start, months_between_starts
@@ -48,6 +48,28 @@ def contraction_prior_health(prior: DataFrame) -> DataFrame:
     )
 
 
+def expansion_churn_follow_up(movements: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Expansions of accounts in critical health the month before, and the next month they churn.
+
+    The next churn comes from a window over the account's own movements; only expansions are
+    then joined to the scorecard.
+    """
+    later = Window.partitionBy("account_id").orderBy("report_month").rowsBetween(1, Window.unboundedFollowing)
+    churned = F.when(F.col("movement_type") == "churn", F.col("report_month"))
+    expanded = movements.withColumn("next_churn_month", F.min(churned).over(later)).where("movement_type = 'expansion'")
+    critical = scorecard.where(F.col("health_tier") == "critical").select(
+        "account_id", F.add_months("report_month", 1).alias("report_month"), F.col("health_score").alias("prior_health_score")
+    )
+    return expanded.join(critical, ["account_id", "report_month"]).select(
+        "account_id",
+        "report_month",
+        "mrr_change",
+        "prior_health_score",
+        "next_churn_month",
+        months_between_starts("next_churn_month", "report_month").alias("months_to_churn"),
+    )
+
+
 def early_warning_accounts(scorecard: DataFrame, churned: DataFrame) -> DataFrame:
     """Critical account-months, flagged when the account churns in the following month.
 

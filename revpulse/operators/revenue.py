@@ -255,6 +255,16 @@ def account_monthly_mrr(subs: DataFrame, as_of, max_months: int | None = None) -
     )
 
 
+def first_plan_tiers(subs: DataFrame, as_of) -> DataFrame:
+    """Each paying account's plan tier in its first paying month; the greatest if it has several.
+
+    Whatever bills in an account's first month also starts in it, so start months suffice.
+    """
+    rows = _billing_rows(subs, as_of).where(F.col("account_id").isNotNull())
+    per_month = rows.groupBy("account_id", "_start_month").agg(F.max("plan_tier").alias("plan_tier"))
+    return per_month.groupBy("account_id").agg(F.min_by("plan_tier", "_start_month").alias("plan_tier"))
+
+
 def classify_movement() -> F.Column:
     """The first rule that holds: churn, new, reactivation, expansion, contraction."""
     cur, prev = F.col("current_mrr"), F.col("previous_mrr")

@@ -145,6 +145,58 @@ def cohort_revenue_retention(segments: DataFrame) -> DataFrame:
     )
 
 
+def cohort_logo_retention(segments: DataFrame, first_plans: DataFrame) -> DataFrame:
+    """Accounts of each monthly cohort and first plan tier that still pay, month by month.
+
+    ``first_plans`` is ``revenue.first_plan_tiers`` output. Each segment adds an account where it
+    starts and takes one away after its end; running sums per cohort and tier give the counts.
+    """
+    keys = ["cohort_month", "plan_tier"]
+    rows = segments.withColumnRenamed("first_active_month", "cohort_month").join(first_plans, "account_id")
+    change = F.array(
+        F.struct(F.col("segment_start").alias("month"), F.lit(1).alias("accounts")),
+        F.struct(F.add_months("segment_end", 1).alias("month"), F.lit(-1).alias("accounts")),
+    )
+    changes = rows.select(*keys, F.explode(change).alias("c")).select(*keys, "c.month", "c.accounts")
+    last_month = segments.agg(F.max("segment_end")).scalar()
+    every_month = F.explode(F.sequence("cohort_month", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    calendar = rows.select(*keys).distinct().select(*keys, every_month, F.lit(0).alias("accounts"))
+    monthly = changes.unionByName(calendar).groupBy(*keys, "month").agg(F.sum("accounts").alias("accounts"))
+    upto = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    counted = monthly.withColumn("retained_accounts", F.sum("accounts").over(upto)).withColumn(
+        "cohort_accounts", F.first("retained_accounts").over(upto)
+    )
+    return counted.where(F.col("month") <= last_month).select(
+        *keys,
+        months_between_starts("month", "cohort_month").alias("months_since"),
+        "cohort_accounts",
+        "retained_accounts",
+        half_up_ratio("retained_accounts", "cohort_accounts", 2, scale=100).alias("retention_pct"),
+    )
+
+
+def mrr_restatement_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months and movement types in which two revenue waterfalls differ, and by how much.
+
+    A side without the month and type counts as 0.
+    """
+    keys = ["report_month", "movement_type"]
+    sides = before.select(
+        *keys, F.col("account_count").alias("accounts_before"), F.col("mrr_change").alias("mrr_before")
+    ).unionByName(
+        after.select(*keys, F.col("account_count").alias("accounts_after"), F.col("mrr_change").alias("mrr_after")),
+        allowMissingColumns=True,
+    )
+    both = sides.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("accounts_before", "accounts_after")],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("mrr_before", "mrr_after")],
+    )
+    difference = (F.col("mrr_after") - F.col("mrr_before")).cast(MONEY)
+    return both.withColumn("mrr_difference", difference).where(
+        (F.col("accounts_before") != F.col("accounts_after")) | (F.col("mrr_difference") != 0)
+    )
+
+
 def top_accounts_by_mrr(account_mrr: DataFrame, top_n: int = 10) -> DataFrame:
     """The ``top_n`` accounts by MRR in each month with their share of the month's MRR.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.operators import (
+    changes,
     churn_analytics,
     facts,
     health_analytics,
@@ -20,6 +21,7 @@ from revpulse.operators import (
     usage_analytics,
 )
 from revpulse.plans.models import ModelSet
+from revpulse.sources.readers import read_source
 
 
 def _models(spark: SparkSession, location: str, as_of=None, max_months: int | None = None) -> ModelSet:
@@ -169,6 +171,46 @@ def run_churn_reason_trends(spark: SparkSession, location: str) -> DataFrame:
     return churn_analytics.churn_reason_trends(_models(spark, location).churn_facts)
 
 
+def run_cohort_logo_retention(spark: SparkSession, location: str, as_of=None, max_months: int | None = None) -> DataFrame:
+    m = _models(spark, location, as_of, max_months)
+    return revenue_metrics.cohort_logo_retention(
+        m.account_mrr_segments, revenue.first_plan_tiers(m.subscriptions, m.as_of)
+    )
+
+
+def run_churn_event_reconciliation(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    m = _models(spark, location, as_of)
+    return churn_analytics.churn_event_reconciliation(m.mrr_movements, m.churn_months, m.as_of)
+
+
+# --------------------------------------------------------------------------- subscription changes
+
+
+def _history(spark: SparkSession, location: str) -> DataFrame:
+    return changes.subscription_history(
+        read_source(spark, "subscriptions", location), read_source(spark, "subscription_updates", location)
+    )
+
+
+def run_subscription_history_as_of(spark: SparkSession, location: str, at: str = "2024-10-01 00:00:00") -> DataFrame:
+    return changes.history_as_of(_history(spark, location), at)
+
+
+def run_plan_migrations_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return changes.plan_migrations_monthly(_history(spark, location))
+
+
+def run_mrr_restatement_report(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """What the subscription change feed changes in the revenue waterfall."""
+    m = _models(spark, location, as_of)
+    merged = changes.merge_subscription_state(m.subscriptions, read_source(spark, "subscription_updates", location))
+    before, after = (
+        revenue.mrr_waterfall(revenue.mrr_movements(subs, m.churn_events, m.as_of))
+        for subs in (changes.base_state(m.subscriptions), merged)
+    )
+    return revenue_metrics.mrr_restatement_report(before, after)
+
+
 # --------------------------------------------------------------------------- health
 
 
@@ -209,6 +251,11 @@ def run_contraction_prior_health(
     return health_analytics.contraction_prior_health(run_prior_month_health_movements(spark, location, as_of, max_months))
 
 
+def run_expansion_churn_follow_up(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    m = _models(spark, location, as_of)
+    return health_analytics.expansion_churn_follow_up(m.mrr_movements, m.health_scorecard)
+
+
 def run_early_warning_accounts(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location)
     return health_analytics.early_warning_accounts(m.health_scorecard, m.churn_months)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from revpulse.operators import changes, quality, revenue
+from revpulse.operators.revenue_metrics import mrr_restatement_report
 from tests.conftest import frame, table
 
 T = dt.datetime
@@ -126,3 +127,16 @@ def test_quality_report_counts_the_failures_of_every_check(spark):
         (model, kind, column): expected[kind] for model, checks in quality.MODEL_CHECKS.items() for kind, column, _ in checks
     }
     assert not any(r["passed"] for r in found)
+
+
+def test_restatement_lists_only_changed_months(spark):
+    ddl = "report_month date, movement_type string, account_count bigint, mrr_change decimal(28,2)"
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    before = frame(spark, ddl, [(may, "new", 2, Decimal(30)), (may, "churn", 1, Decimal(-5)), (june, "new", 1, Decimal(7))])
+    after = frame(spark, ddl, [(may, "new", 2, Decimal(30)), (may, "churn", 1, Decimal(-9)), (june, "expansion", 1, Decimal(4))])
+    rows = {tuple(r) for r in mrr_restatement_report(before, after).collect()}
+    assert rows == {
+        (may, "churn", 1, 1, Decimal(-5), Decimal(-9), Decimal(-4)),
+        (june, "new", 1, 0, Decimal(7), Decimal(0), Decimal(-7)),
+        (june, "expansion", 0, 1, Decimal(0), Decimal(4), Decimal(4)),
+    }
