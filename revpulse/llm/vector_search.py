@@ -99,8 +99,9 @@ def nearest_neighbours(
     list_rows: int = 1000,
     most_lists: int = 4096,
     sample_rows: int = 20_000,
-    border: float = 1.03,
+    border: float = 1.08,
     reach: float = 1.15,
+    read_lists: int = 12,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row that ``is_query`` (SQL) selects.
 
@@ -108,23 +109,25 @@ def nearest_neighbours(
     equal scores go to the smaller id, and a query never finds its own row. Centroids are fitted on
     at most ``sample_rows`` vectors and number at most ``most_lists``; all vectors are indexed. A
     vector also joins lists up to ``border`` times as far as its nearest, and a query reads lists up
-    to ``reach`` times as far. NULL and zero vectors and those with NULL or non-finite components take
+    to ``reach`` times as far, ``read_lists`` at most, so its work stays the same however many vectors
+    there are. NULL and zero vectors and those with NULL or non-finite components take
     no part, nor do rows without an id; vectors must have one length. Identical vectors are searched
     for once, and of their ids only the smallest k + 1 can be an answer, so copies cost no time.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
     value = F.col(vector_col)
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     rows = vectors.where(F.col(id_col).isNotNull() & sound).select(
-        F.col(id_col).cast("bigint").alias("id"), value.cast("array<double>").alias("vector"), F.expr(is_query).alias("asks")
+        F.col(id_col).cast("bigint").alias("id"), value.cast(kind).alias("vector"), F.expr(is_query).alias("asks")
     )
     one_of = Window.partitionBy("vector").orderBy("id")
     answers = rows.select("id", "vector").withColumn("n", F.row_number().over(one_of)).where(F.col("n") <= k + 1)
     answers = answers.select("id", "vector", (F.col("n") == 1).alias("first")).checkpoint()
     asking = rows.where("asks").groupBy("vector").agg(F.min("id").alias("query")).checkpoint()
 
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest, count = answers.agg(F.sqrt(F.max(squares)), F.count("*")).first()
     empty = spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double").withColumnRenamed("id", id_col)
     if not count:
@@ -148,7 +151,7 @@ def nearest_neighbours(
                         wide = np.column_stack([scaled, np.zeros(len(plain))])
                     else:
                         wide = _lengthened(plain, length)
-                    ids, away = graph.value.nearest(wide, width)
+                    ids, away = (found[:, :width] for found in graph.value.nearest(wide, 2 * width))
                     row, place = np.nonzero((away <= ratio * away[:, :1] + 1e-9) & np.isfinite(away))
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(ids[row, place])],
@@ -157,7 +160,7 @@ def nearest_neighbours(
 
         return run
 
-    schema = "id bigint, vector array<double>, list bigint"
+    schema = f"id bigint, vector {kind}, list bigint"
 
     def spread(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -167,7 +170,7 @@ def nearest_neighbours(
         .withColumn("part", F.pmod("id", F.lit(vector_blocks)).cast("int")).withColumn("turn", spread(query_blocks))
     )
     queries = (
-        asking.select("query", "vector").mapInArrow(route(reach, 128, None), schema)
+        asking.select("query", "vector").mapInArrow(route(reach, read_lists, None), schema)
         .withColumn("turn", F.pmod("id", F.lit(query_blocks)).cast("int")).withColumn("part", spread(vector_blocks))
     )
 
@@ -194,7 +197,7 @@ def nearest_neighbours(
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _lengthened(vectors: np.ndarray, length: float) -> np.ndarray:
