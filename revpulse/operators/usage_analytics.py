@@ -18,17 +18,47 @@ def _owned_usage(usage_facts: DataFrame) -> DataFrame:
     return usage_facts.where(F.col("account_id").isNotNull()).withColumn("report_month", month_start("usage_date"))
 
 
-def feature_adoption_monthly(usage_facts: DataFrame) -> DataFrame:
+def feature_adoption_monthly(staged_usage: DataFrame, subs: DataFrame) -> DataFrame:
     """Per month and feature (names trimmed and lower-cased): accounts, events, usage and
-    the share of that month's active accounts that used the feature."""
-    owned = _owned_usage(usage_facts).withColumn("feature", normalized_label("feature_name"))
-    per_feature = owned.groupBy("report_month", "feature").agg(
-        F.count_distinct("account_id").alias("accounts"),
-        F.count_distinct("usage_id").alias("events"),
-        F.coalesce(F.sum("usage_count"), F.lit(0)).cast("long").alias("total_usage_count"),
+    the share of that month's active accounts that used the feature.
+
+    Deduplicated events are summed per subscription, month and feature before the join to
+    accounts. An account's first feature of a month stands for the account in the month's total,
+    so active accounts are counted without a second pass. A subscription delivered several times
+    counts that often in the usage, as in the facts, but once in the events.
+    """
+    per_subscription = (
+        staged_usage.where(F.col("subscription_id").isNotNull())
+        .groupBy("subscription_id", month_start("usage_date").alias("report_month"), normalized_label("feature_name").alias("feature"))
+        .agg(F.count("usage_id").alias("_events"), F.sum("usage_count").alias("_usage"))
+    )
+    by_id = Window.partitionBy("subscription_id")
+    owners = (
+        subs.where(F.col("account_id").isNotNull())
+        .groupBy("subscription_id", "account_id").agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_once", F.col("account_id") == F.min("account_id").over(by_id))
+    )
+    per_account = (
+        per_subscription.join(owners, "subscription_id")
+        .groupBy("account_id", "report_month", "feature")
+        .agg(
+            F.sum(F.when(F.col("_once"), F.col("_events")).otherwise(0)).alias("_events"),
+            F.sum(F.col("_usage") * F.col("_copies")).alias("_usage"),
+        )
+    )
+    in_month = Window.partitionBy("account_id", "report_month").orderBy("feature")
+    per_feature = (
+        per_account.withColumn("_first", F.row_number().over(in_month) == 1)
+        .groupBy("report_month", "feature")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("_events").alias("events"),
+            F.coalesce(F.sum("_usage"), F.lit(0)).cast("long").alias("total_usage_count"),
+            F.count_if(F.col("_first")).alias("_firsts"),
+        )
     )
-    active = owned.groupBy("report_month").agg(F.count_distinct("account_id").alias("_active"))
-    return per_feature.join(F.broadcast(active), "report_month").select(
+    active = F.sum("_firsts").over(Window.partitionBy("report_month"))
+    return per_feature.withColumn("_active", active).select(
         "report_month",
         "feature",
         "accounts",

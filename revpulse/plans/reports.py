@@ -284,7 +284,8 @@ def run_health_weight_regression(spark: SparkSession, location: str) -> DataFram
 
 
 def run_feature_adoption_monthly(spark: SparkSession, location: str) -> DataFrame:
-    return usage_analytics.feature_adoption_monthly(_models(spark, location).usage_facts)
+    m = _models(spark, location)
+    return usage_analytics.feature_adoption_monthly(m.stg_feature_usage, m.subscriptions)
 
 
 def run_top_features_monthly(spark: SparkSession, location: str) -> DataFrame:
