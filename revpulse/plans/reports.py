@@ -8,15 +8,20 @@ calendar. The returned DataFrame is lazy: nothing runs until the caller acts on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revpulse.functions.dates import date_lit
 from revpulse.operators import (
     changes,
     churn_analytics,
+    churn_risk,
     facts,
+    health,
     health_analytics,
     quality,
     revenue,
     revenue_metrics,
+    staging,
     support,
     usage_analytics,
 )
@@ -256,6 +261,19 @@ def run_expansion_churn_follow_up(spark: SparkSession, location: str, as_of=None
     return health_analytics.expansion_churn_follow_up(m.mrr_movements, m.health_scorecard)
 
 
+def run_churn_risk_scores(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Churn risk next month of every paying account, from what was known on ``as_of``."""
+    m = _models(spark, location, as_of)
+    day = date_lit(m.as_of)
+    usage = staging.stage_feature_usage(m.feature_usage.where(F.col("usage_date") <= day))
+    tickets = facts.ticket_facts(m.support_tickets.where(F.to_date("submitted_at") <= day))
+    scorecard = health.health_scorecard(
+        health.monthly_usage_of_owners(usage, m.subscriptions), health.monthly_support(tickets)
+    )
+    churned = revenue.churn_months(m.churn_events.where(F.col("churn_date") <= day))
+    return churn_risk.churn_risk_scores(m.account_monthly_mrr, scorecard, churned, m.as_of)
+
+
 def run_early_warning_accounts(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location)
     return health_analytics.early_warning_accounts(m.health_scorecard, m.churn_months)
@@ -309,8 +327,6 @@ def run_heavy_usage_subscriptions(spark: SparkSession, location: str) -> DataFra
 
 
 def run_approx_health_score_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     scored = _models(spark, location).health_scorecard.where(F.col("health_score").isNotNull())
     q = F.percentile_approx("health_score", [0.1, 0.5, 0.9], 10000)
     return scored.groupBy("report_month").agg(q.alias("_q")).select(
