@@ -1,11 +1,14 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists.
 
 Vectors are spread over lists of similar size, each around a centroid; a vector near the border
-of lists goes to all of them. A query finds its lists with a graph over the centroids, keeps those
-hardly farther away than the nearest, and is compared exactly with the vectors in them. Only
+of lists goes to all of them, which it finds with a graph over the centroids. A query reads every list
+that is hardly farther away than its nearest, and is compared exactly with the vectors in them. Only
 centroids are held in memory; lists are read by the task that compares them (SPANN, Chen et al.,
 2021).
 
+The nearest few lists come first. Their best scores are what a vector of the other lists has to reach,
+so these lists are read in full but return little.
+
 One more coordinate gives all vectors the same length, which turns the largest inner product into
 the smallest distance.
 """
@@ -68,6 +71,12 @@ class CentroidGraph:
             new = self.links[np.take_along_axis(ids, step, axis=1)[:, 0]]
             open_[rows, step] = False
 
+    def ranked(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids for each vector, nearest first, and their distances."""
+        away = self.norms - 2 * vectors @ self.centroids.T + (vectors**2).sum(axis=1)[:, None]
+        ids = np.argsort(away, axis=1, kind="stable")
+        return ids, np.sqrt(np.maximum(np.take_along_axis(away, ids, axis=1), 0))
+
 
 def balanced_centroids(sample: np.ndarray, count: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
     """k-means centres in which a list that has grown too long loses vectors to its neighbours.
@@ -101,16 +110,15 @@ def nearest_neighbours(
     sample_rows: int = 20_000,
     border: float = 1.08,
     reach: float = 1.15,
-    read_lists: int = 12,
+    first_lists: int = 4,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row that ``is_query`` (SQL) selects.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and the ``score`` in double precision;
     equal scores go to the smaller id, and a query never finds its own row. Centroids are fitted on
     at most ``sample_rows`` vectors and number at most ``most_lists``; all vectors are indexed. A
-    vector also joins lists up to ``border`` times as far as its nearest, and a query reads lists up
-    to ``reach`` times as far, ``read_lists`` at most, so its work stays the same however many vectors
-    there are. NULL and zero vectors and those with NULL or non-finite components take
+    vector also joins lists up to ``border`` times as far as its nearest, and a query reads all lists up
+    to ``reach`` times as far, the nearest ``first_lists`` of them before the others. NULL and zero vectors and those with NULL or non-finite components take
     no part, nor do rows without an id; vectors must have one length. Identical vectors are searched
     for once, and of their ids only the smallest k + 1 can be an answer, so copies cost no time.
     """
@@ -138,53 +146,53 @@ def nearest_neighbours(
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
     # Lists and their queries are dealt out in blocks, so that a task's share stays the same at any size.
     vector_blocks = max(1, math.ceil(count / lists / (8 * list_rows)))
-    query_blocks = max(1, math.ceil(asking.count() / lists / (2 * list_rows)))
+    query_blocks = max(1, math.ceil(asking.count() / (16 * list_rows)))  # a list may be read by all queries
 
-    def route(ratio: float, width: int, length: float | None):
+    def file_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            ids, away = (found[:, :8] for found in graph.value.nearest(_lengthened(_matrix(part.column("vector")), longest), 16))
+            row, place = np.nonzero((away <= border * away[:, :1] + 1e-9) & np.isfinite(away))
+            yield part.take(pa.array(row)).append_column("list", pa.array(ids[row, place]))
+
+    def route_queries(first: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    part = batch.slice(at, 512)
-                    plain = _matrix(part.column(1))
-                    if length is None:  # a query has no need of the extra coordinate, only its direction counts
-                        scaled = plain / np.sqrt((plain**2).sum(axis=1, keepdims=True)) * longest
-                        wide = np.column_stack([scaled, np.zeros(len(plain))])
-                    else:
-                        wide = _lengthened(plain, length)
-                    ids, away = (found[:, :width] for found in graph.value.nearest(wide, 2 * width))
-                    row, place = np.nonzero((away <= ratio * away[:, :1] + 1e-9) & np.isfinite(away))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(ids[row, place])],
-                        names=["id", "vector", "list"],
-                    )
+            for part in _slices(batches):
+                ids, away = graph.value.ranked(_directed(_matrix(part.column("vector")), longest))
+                own = slice(0, first_lists) if first else slice(first_lists, None)
+                row, place = np.nonzero(away[:, own] <= reach * away[:, :1] + 1e-9)
+                yield part.take(pa.array(row)).append_column("list", pa.array(ids[:, own][row, place]))
 
         return run
 
-    schema = f"id bigint, vector {kind}, list bigint"
-
     def spread(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     postings = (
-        answers.select("id", "vector").mapInArrow(route(border, 8, longest), schema)
+        answers.select("id", "vector").mapInArrow(file_vectors, f"id bigint, vector {kind}, list bigint")
         .withColumn("part", F.pmod("id", F.lit(vector_blocks)).cast("int")).withColumn("turn", spread(query_blocks))
     )
-    queries = (
-        asking.select("query", "vector").mapInArrow(route(reach, read_lists, None), schema)
-        .withColumn("turn", F.pmod("id", F.lit(query_blocks)).cast("int")).withColumn("part", spread(vector_blocks))
-    )
+    keys = ["list", "part", "turn"]
+    order = [F.desc("score"), F.asc("id")]
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         return _best(left, right, k + 1)
 
-    keys = ["list", "part", "turn"]
-    found = (
-        queries.groupBy(*keys).cogroup(postings.groupBy(*keys))
-        .applyInArrow(compare, "query bigint, id bigint, score double")
-        .groupBy("query", "id").agg(F.max("score").alias("score"))
-    )
-    order = [F.desc("score"), F.asc("id")]
-    found = found.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("n") <= k + 1)
+    def read(queries: DataFrame, first: bool) -> DataFrame:
+        routed = (
+            queries.select(F.col("query").alias("id"), "vector", "least")
+            .mapInArrow(route_queries(first), f"id bigint, vector {kind}, least double, list bigint")
+            .withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("part", spread(vector_blocks))
+        )
+        return routed.groupBy(*keys).cogroup(postings.groupBy(*keys)).applyInArrow(compare, "query bigint, id bigint, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        found = found.groupBy("query", "id").agg(F.max("score").alias("score"))
+        return found.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("n") <= k + 1)
+
+    near = best(read(asking.withColumn("least", F.lit(float("-inf"))), True)).checkpoint()
+    least = near.where(F.col("n") == k + 1).select("query", F.col("score").alias("least"))
+    others = asking.join(least, "query", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    found = best(near.drop("n").unionByName(read(others, False)))
     everyone = rows.where("asks").select("vector", F.col("id").alias("query_id")).join(asking, "vector").select("query", "query_id")
     return (
         everyone.join(found, "query").where(F.col("id") != F.col("query_id"))
@@ -200,24 +208,36 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _directed(queries: np.ndarray, length: float) -> np.ndarray:
+    """The queries at ``length``, with 0 for the extra coordinate: only their direction counts."""
+    scaled = queries / np.sqrt((queries**2).sum(axis=1, keepdims=True)) * length
+    return np.column_stack([scaled, np.zeros(len(queries))])
+
+
 def _lengthened(vectors: np.ndarray, length: float) -> np.ndarray:
     """The vectors with one more coordinate that brings each to ``length``."""
     return np.column_stack([vectors, np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))])
 
 
 def _best(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
-    """Each query's k best vectors of one block, with scores summed alike for equal vectors."""
+    """Each query's k best vectors of one block that reach its least score, summed alike for equal vectors."""
     found: list[pd.DataFrame] = []
     if queries.num_rows and postings.num_rows:
         asked, known = _matrix(queries["vector"]), _matrix(postings["vector"])
         query_ids, ids = queries["id"].to_numpy(), postings["id"].to_numpy()
+        bounds = queries["least"].to_numpy()[:, None]
         for at in range(0, len(asked), 256):
-            scores = asked[at : at + 256] @ known.T
+            scores, least = asked[at : at + 256] @ known.T, bounds[at : at + 256]
             if len(ids) > k:
-                least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k, None]
-                row, place = np.nonzero(scores >= least - 1e-9 * np.abs(least) - 1e-12)
-            else:
-                row, place = (x.ravel() for x in np.indices(scores.shape))
+                least = np.maximum(least, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k, None])
+            slack = np.where(np.isfinite(least), 1e-9 * np.abs(least) + 1e-12, 0)
+            row, place = np.nonzero(scores >= least - slack)
             exact = (asked[at + row] * known[place]).sum(axis=1)
             part = pd.DataFrame({"query": query_ids[at + row], "id": ids[place], "score": exact})
             part = part.sort_values(["query", "score", "id"], ascending=[True, False, True])

@@ -158,6 +158,17 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.95 * 600 and len(found) == 600
 
 
+def test_neighbours_spread_over_many_lists(spark):
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(6000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = nearest_neighbours(table, "vec_id % 100 = 0", list_rows=50).collect()
+    own = {q: {r["vec_id"] for r in found if r["query_id"] == q} for q in range(0, 6000, 100)}
+    hits = sum(len(own[q] & set(np.argsort(-(vectors @ vectors[q]), kind="stable")[1:21].tolist())) for q in own)
+    assert hits >= 0.95 * 20 * len(own)
+
+
 def test_licence_phrases_and_notices():
     index, rng = LicenceIndex(), random.Random(9)
     words = [w.decode() for w in index.word_ids] + ["unrelated"]
