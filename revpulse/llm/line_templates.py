@@ -2,9 +2,9 @@
 
 As in log parsing, a line's template comes from its token count, its leading tokens and the rest,
 with variable fields generalised: numbers always, and in longer lines any one third of the tokens
-after the leading ones. A template that recurs across documents in ever different surroundings is
-boilerplate (headers, footers, notices), and its lines are dropped. Lines of copied documents
-recur as well, but between the same neighbours, and stay for the removal of near duplicates.
+after the leading ones. A template that recurs across unrelated documents is boilerplate (headers, footers,
+notices), and its lines are dropped. Lines of copied documents recur as well, but together with most
+other lines of the text: such documents count once, and stay for the removal of near duplicates.
 
 Everything is made of built-in expressions: each line becomes a few 64-bit keys, so no text is
 shuffled to find the templates, and lines that very many documents share are summed up first.
@@ -22,54 +22,63 @@ WILDCARD_TOKENS = 8  # lines from this length on may also vary in words
 
 
 def find_boilerplate_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_contexts: int = 5, min_tokens: int = 3
+    docs: DataFrame, text_col: str = "text", min_docs: int = 5, min_tokens: int = 3
 ) -> DataFrame:
-    """The numbers (from 0) of each document's boilerplate lines, for documents that have any.
+    """The numbers (from 0) of each text's boilerplate lines, for texts that have any.
 
-    A template counts as boilerplate if its lines have at least ``min_contexts`` different pairs
-    of neighbouring lines, and one for every second line at least. Lines with fewer than
-    ``min_tokens`` tokens say too little to tell and stay. The result has the columns ``id``,
-    ``body`` (a hash of the text, which tells repeated ids apart) and ``drop``.
+    A template counts as boilerplate if it stands in at least ``min_docs`` unrelated documents. Equal
+    texts are one document, and so are texts that have most of their lines in common with others and
+    the same smallest shared template. Lines with fewer than ``min_tokens`` tokens say too little to
+    tell and stay. The result has the columns ``body`` (a hash of the text) and ``drop``.
     """
     checkpoint_dir(docs.sparkSession)
     lines = F.split(text_col, "\n")
-    around = F.transform(
-        lines, lambda line, i: F.struct(line.alias("line"), F.xxhash64(F.get(lines, i - 1), F.lit("\n"), F.get(lines, i + 1)).alias("context"))
-    )
-    general = F.when(F.col("at.line").rlike("[0-9]"), F.regexp_replace("at.line", "[0-9]+", "*")).otherwise(F.col("at.line"))
-    parsed = (
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"), F.posexplode(around).alias("number", "at"))
-        .select("id", "body", "number", "at.context", F.split(F.trim(general), " ").alias("tokens"))
+    filled = F.size(F.filter(lines, lambda line: F.trim(line) != ""))
+    general = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[0-9]+", "*")).otherwise(F.col("line"))
+    keyed = (
+        docs.select(F.xxhash64(text_col).alias("body"), filled.alias("lines"), F.posexplode(lines).alias("number", "line"))
+        .select("body", "lines", "number", F.split(F.trim(general), " ").alias("tokens"))
         .where(F.size("tokens") >= min_tokens)
-        .select("id", "body", "number", "context", _template_keys(F.col("tokens")).alias("templates"))
+        .select("body", "lines", "number", _template_keys(F.col("tokens")).alias("templates"))
         .checkpoint()
+        .select("body", "lines", "number", F.explode("templates").alias("template"))
     )
-    keyed = parsed.select("id", "body", "number", "context", F.explode("templates").alias("template"))
-    recurring = (
-        keyed.groupBy("template", "context").count()
-        .groupBy("template").agg(F.count("*").alias("contexts"), F.sum("count").alias("rows"))
-        .where((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") >= F.col("rows")))
-        .select("template")
+    shared = (
+        keyed.groupBy("template", "body").agg(F.lit(1))
+        .groupBy("template").count().where("count > 1").select("template")
         .checkpoint()  # with its size known, Spark broadcasts it if small and splits frequent templates if not
     )
-    return keyed.join(recurring, "template").groupBy("id", "body").agg(F.collect_set("number").alias("drop"))
+    marked = (
+        keyed.join(shared, "template").groupBy("body", "lines")
+        .agg(F.collect_set(F.struct("number", "template")).alias("marks"))
+        .checkpoint()
+    )
+    copied = 2 * F.size(F.array_distinct("marks.number")) > F.col("lines")
+    origin = F.when(copied, F.array_min("marks.template")).otherwise(F.col("body"))
+    marks = marked.select("body", origin.alias("origin"), F.inline("marks"))
+    recurring = (
+        marks.groupBy("template", "origin").agg(F.lit(1))
+        .groupBy("template").count().where(F.col("count") >= min_docs).select("template")
+        .checkpoint()
+    )
+    return marks.join(recurring, "template").groupBy("body").agg(F.collect_set("number").alias("drop")).checkpoint()  # lets Spark split a text with very many copies
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None, **options: int
+    docs: DataFrame, text_col: str = "text", count_col: str | None = None, **options: int
 ) -> DataFrame:
     """``docs`` with the boilerplate lines taken out of the text; every row and column stays.
 
     ``count_col`` adds the number of lines taken out. NULL and empty texts stay as they are,
     repeated rows are treated alike, and an empty table stays empty.
     """
-    found = find_boilerplate_lines(docs, id_col, text_col, **options)
+    found = find_boilerplate_lines(docs, text_col, **options)
     drop = F.coalesce(F.col("found.drop"), F.array().cast("array<int>"))
     kept = F.array_join(F.filter(F.split(F.col(f"docs.{text_col}"), "\n"), lambda _, i: ~F.array_contains(drop, i)), "\n")
     text = F.when(F.col("found.drop").isNull(), F.col(f"docs.{text_col}")).otherwise(kept)
     joined = docs.alias("docs").join(
         found.alias("found"),
-        F.col(f"docs.{id_col}").eqNullSafe(F.col("found.id")) & (F.xxhash64(f"docs.{text_col}") == F.col("found.body")),
+        F.xxhash64(f"docs.{text_col}") == F.col("found.body"),
         "left",
     )
     columns = [text.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns]

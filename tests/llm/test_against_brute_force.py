@@ -200,6 +200,21 @@ def test_boilerplate_lines_are_dropped_everywhere(spark):
         assert found[key]["n"] == (key < 100)
 
 
+def test_boilerplate_in_copies_and_blocks(spark):
+    rng = random.Random(12)
+    block = ["Share this page with friends", "", "All rights are reserved here", "", "Contact us for more details"]
+    rows = [(k, "\n".join([prose(rng, 12) for _ in range(8)] + block)) for k in range(20)]
+    story = [prose(rng, 12) for _ in range(9)] + block
+    rows += [(k, "\n".join(story)) for k in range(100, 160)]
+    for k in range(200, 240):  # near copies, each with another line rewritten
+        lines = list(story)
+        lines[k % 9] = prose(rng, 12)
+        rows.append((k, "\n".join(lines)))
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    for key, text in rows:
+        assert found[key] == "\n".join(x for x in text.split("\n") if x not in block or not x)
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("shop.org", "/old/", "block")]
     cases = {
