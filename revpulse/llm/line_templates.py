@@ -22,14 +22,14 @@ WILDCARD_TOKENS = 8  # lines from this length on may also vary in words
 
 
 def find_boilerplate_lines(
-    docs: DataFrame, text_col: str = "text", min_docs: int = 5, min_tokens: int = 3
+    docs: DataFrame, text_col: str = "text", min_docs: int = 5, min_tokens: int = 3, min_short_docs: int = 20
 ) -> DataFrame:
     """The numbers (from 0) of each text's boilerplate lines, for texts that have any.
 
     A template counts as boilerplate if it stands in at least ``min_docs`` unrelated documents. Equal
     texts are one document, and so are texts that have most of their lines in common with others and
-    the same smallest shared template. Lines with fewer than ``min_tokens`` tokens say too little to
-    tell and stay. The result has the columns ``body`` (a hash of the text) and ``drop``.
+    the same smallest shared template. Lines with fewer than ``min_tokens`` tokens recur by chance more
+    easily and need ``min_short_docs``; blank lines stay. The result has the columns ``body`` (a hash of the text) and ``drop``.
     """
     checkpoint_dir(docs.sparkSession)
     lines = F.split(text_col, "\n")
@@ -38,10 +38,10 @@ def find_boilerplate_lines(
     keyed = (
         docs.select(F.xxhash64(text_col).alias("body"), filled.alias("lines"), F.posexplode(lines).alias("number", "line"))
         .select("body", "lines", "number", F.split(F.trim(general), " ").alias("tokens"))
-        .where(F.size("tokens") >= min_tokens)
-        .select("body", "lines", "number", _template_keys(F.col("tokens")).alias("templates"))
+        .where(F.col("tokens")[0] != "")
+        .select("body", "lines", "number", (F.size("tokens") < min_tokens).alias("short"), _template_keys(F.col("tokens")).alias("templates"))
         .checkpoint()
-        .select("body", "lines", "number", F.explode("templates").alias("template"))
+        .select("body", "lines", "number", "short", F.explode("templates").alias("template"))
     )
     shared = (
         keyed.groupBy("template", "body").agg(F.lit(1))
@@ -50,15 +50,16 @@ def find_boilerplate_lines(
     )
     marked = (
         keyed.join(shared, "template").groupBy("body", "lines")
-        .agg(F.collect_set(F.struct("number", "template")).alias("marks"))
+        .agg(F.collect_set(F.struct("number", "template", "short")).alias("marks"))
         .checkpoint()
     )
     copied = 2 * F.size(F.array_distinct("marks.number")) > F.col("lines")
     origin = F.when(copied, F.array_min("marks.template")).otherwise(F.col("body"))
     marks = marked.select("body", origin.alias("origin"), F.inline("marks"))
     recurring = (
-        marks.groupBy("template", "origin").agg(F.lit(1))
-        .groupBy("template").count().where(F.col("count") >= min_docs).select("template")
+        marks.groupBy("template", "short", "origin").agg(F.lit(1))
+        .groupBy("template", "short").count()
+        .where(F.col("count") >= F.when(F.col("short"), min_short_docs).otherwise(min_docs)).select("template")
         .checkpoint()
     )
     return marks.join(recurring, "template").groupBy("body").agg(F.collect_set("number").alias("drop")).checkpoint()  # lets Spark split a text with very many copies

@@ -215,6 +215,17 @@ def test_boilerplate_in_copies_and_blocks(spark):
         assert found[key] == "\n".join(x for x in text.split("\n") if x not in block or not x)
 
 
+def test_short_boilerplate_lines(spark):
+    rng = random.Random(13)
+    rows = []
+    for k in range(40):
+        short = ["Read more", "版权所有不得转载", "", *(["Thank you"] if k < 10 else [])]  # ten documents are too few
+        rows.append((k, "\n".join([prose(rng, 12) for _ in range(6)] + short)))
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    for key, text in rows:
+        assert found[key] == "\n".join(x for x in text.split("\n") if x not in ("Read more", "版权所有不得转载"))
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("shop.org", "/old/", "block")]
     cases = {
