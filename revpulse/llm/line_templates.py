@@ -1,8 +1,8 @@
 """Removal of boilerplate lines by a fixed-depth tree of line templates.
 
 As in log parsing, a line's template comes from its token count, its leading tokens and the rest,
-with variable fields generalised: numbers always, and in longer lines any one third of the tokens
-after the leading ones. A template that recurs across unrelated documents is boilerplate (headers, footers,
+with variable fields generalised: numbers beside words, and in longer lines any one third of the tokens
+after the leading ones. Lines of numbers alone, such as rows of a table, keep them. A template that recurs across unrelated documents is boilerplate (headers, footers,
 notices), and its lines are dropped. Lines of copied documents recur as well, but together with most
 other lines of the text: such documents count once, and stay for the removal of near duplicates.
 
@@ -34,7 +34,7 @@ def find_boilerplate_lines(
     checkpoint_dir(docs.sparkSession)
     lines = F.split(text_col, "\n")
     filled = F.size(F.filter(lines, lambda line: F.trim(line) != ""))
-    general = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[0-9]+", "*")).otherwise(F.col("line"))
+    general = F.when(F.col("line").rlike("[0-9]") & F.col("line").rlike("\\p{L}"), F.regexp_replace("line", "[0-9]+", "*")).otherwise(F.col("line"))
     keyed = (
         docs.select(F.xxhash64(text_col).alias("body"), filled.alias("lines"), F.posexplode(lines).alias("number", "line"))
         .select("body", "lines", "number", F.split(F.trim(general), " ").alias("tokens"))

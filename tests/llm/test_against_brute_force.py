@@ -226,6 +226,17 @@ def test_short_boilerplate_lines(spark):
         assert found[key] == "\n".join(x for x in text.split("\n") if x not in ("Read more", "版权所有不得转载"))
 
 
+def test_rows_of_tables_stay(spark):
+    rng = random.Random(14)
+    rows = []
+    for k in range(12):
+        table = [f"{rng.randint(1, 10**6)} {rng.randint(1, 10**6)} {n}" for n in range(6)]
+        rows.append((k, "\n".join([prose(rng, 12) for _ in range(8)] + table)))
+    rows.append((50, "\n".join(f"Sample {n} weighs {n * n} grams\n{prose(rng, 12)}" for n in range(9))))
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == dict(rows)
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("shop.org", "/old/", "block")]
     cases = {
