@@ -30,13 +30,26 @@ def winnow(text: bytes, noise: int = NOISE, guarantee: int = GUARANTEE) -> tuple
     if not len(chars):
         return chars, np.zeros(0, np.int64)
     hashes = _run_hashes(chars, min(noise, len(chars)))
-    window = min(guarantee - noise + 1, len(hashes))
-    # argmin takes the first smallest value, so each window is read backwards.
-    from_right = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1].argmin(axis=1)
-    positions = np.unique(np.arange(window - 1, len(hashes)) - from_right)
+    chosen = _smallest(hashes, min(guarantee - noise + 1, len(hashes)))
+    positions = chosen[np.diff(chosen, prepend=-1) > 0]
     return hashes[positions], positions
 
 
+def _smallest(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Position of the smallest hash of each window, the rightmost at ties.
+
+    Two windows that overlap or touch give that of the window over both, so widths double.
+    """
+    least, at, width = hashes, np.arange(len(hashes)), 1
+    while width < window:
+        step = min(width, window - width)
+        right = least[step:] <= least[:-step]
+        at = np.where(right, at[step:], at[:-step])
+        least = np.where(right, least[step:], least[:-step])
+        width += step
+    return at
+
+
 def _run_hashes(chars: np.ndarray, length: int) -> np.ndarray:
     """One 64-bit hash for each run of ``length`` characters.
 
@@ -65,9 +78,8 @@ def _run_hashes(chars: np.ndarray, length: int) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of the distinct hashes of two fingerprints that both have; 1 for two empty ones."""
-    a, b = np.unique(a), np.unique(b)
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
+    a, b = set(a.tolist()), set(b.tolist())
+    return len(a & b) / len(a | b) if a or b else 1.0
 
 
 def digest(hashes: np.ndarray, positions: np.ndarray) -> str:
