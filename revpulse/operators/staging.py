@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revpulse.sources.schemas import columns_of
+from revpulse.sources.schemas import columns_of, schema_of
 
 USAGE_TIE_ORDER = (
     "subscription_id",
@@ -53,6 +53,24 @@ def usage_winner_order() -> list:
     return [F.col("usage_date").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in USAGE_TIE_ORDER]
 
 
+def delivery_rank() -> Column:
+    """The same order as one value: of an event's deliveries, the one with the smallest rank wins.
+
+    It holds every column but the event id, so the winner can be read from it.
+    """
+    fields = [F.col("usage_date").isNotNull().alias("dated"), (-F.unix_date("usage_date")).alias("days_back")]
+    for column in USAGE_TIE_ORDER:
+        fields += [F.col(column).isNull().alias(f"no_{column}"), F.col(column)]
+    return F.struct(*fields, "usage_date")
+
+
+def delivery_rank_type() -> str:
+    """The type of ``delivery_rank`` as Spark writes it."""
+    kinds = {f.name: f.dataType.simpleString() for f in schema_of("feature_usage")}
+    ties = [f"no_{c}: boolean, {c}: {kinds[c]}" for c in USAGE_TIE_ORDER]
+    return f"struct<dated: boolean, days_back: int, {', '.join(ties)}, usage_date: date>"
+
+
 def stage_feature_usage(raw: DataFrame) -> DataFrame:
     """One row per ``usage_id`` (all NULL ids form one group), keeping the winning delivery.
 

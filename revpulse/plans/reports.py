@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.dates import date_lit
 from revpulse.operators import (
+    asof,
     changes,
     churn_analytics,
     churn_risk,
@@ -20,6 +21,7 @@ from revpulse.operators import (
     health_analytics,
     quality,
     revenue,
+    revenue_cube,
     revenue_metrics,
     staging,
     support,
@@ -341,6 +343,18 @@ def run_ticket_resolution_by_priority(spark: SparkSession, location: str) -> Dat
     return support.ticket_resolution_by_priority(_models(spark, location).ticket_facts)
 
 
+def run_ticket_plan_and_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Each ticket with its account's plan and revenue in force when it was submitted."""
+    m = _models(spark, location)
+    return asof.ticket_plan_and_revenue(m.support_tickets, m.subscriptions, read_source(spark, "subscription_updates", location))
+
+
+def run_mrr_cube(spark: SparkSession, location: str, as_of=None, max_months: int | None = None) -> DataFrame:
+    """Monthly revenue by industry, country and plan, with all subtotals."""
+    m = _models(spark, location, as_of, max_months)
+    return revenue_cube.mrr_cube(m.subscription_spine, m.accounts)
+
+
 # --------------------------------------------------------------------------- checks
 
 

@@ -6,72 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.operators import changes as change_ops
-from revpulse.sources.catalog import Catalog, new_run_id
 from revpulse.sources.schemas import SUBSCRIPTION_UPDATES, SUBSCRIPTIONS
-from revpulse.streaming.common import DEFAULT_BUCKETS, bucket_of, file_stream, run_until_caught_up
+from revpulse.streaming.common import file_stream, keep_groups, stored_groups
 
 VALUES = change_ops.VALUE_COLUMNS
-WINNER_SCHEMA = (
-    "subscription_id string, updated_at timestamp_ntz, _delete boolean, "
-    + ", ".join(SUBSCRIPTIONS.split(", ")[1:])
-    + ", bucket int"
-)
+_WINNER = "updated_at timestamp_ntz, deleted boolean, " + SUBSCRIPTIONS.split(", ", 1)[1]
 
 
-class SubscriptionStateStream:
-    """Current subscription state from the change feed, independent of arrival order.
+def stream_subscription_state(spark: SparkSession, changes: str, base: DataFrame, root: str) -> DataFrame:
+    """The subscriptions of ``base`` after all changes that have arrived at the path ``changes``.
 
-    The winning change per id (latest time, delete on ties) is an associative maximum,
-    so a streaming aggregation keeps it in Spark's state store and emits the ids whose
-    winner changed; the sink stores winners bucketed by id. The current state is the
-    base table with the stored winners applied.
+    The winning change of an id (latest time, deletions first at ties) is a maximum, so the state
+    store keeps one row per changed id whatever the order of arrival, and a late change never
+    revives a deleted subscription.
     """
-
-    layer = "streaming"
-    name = "subscription_winners"
-
-    def __init__(self, spark: SparkSession, landing: str, base: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.landing = landing
-        self.base = base
-        self.buckets = buckets
-        self.catalog = Catalog(spark, f"{root}/subscription-state")
-        self.checkpoint = f"{root}/subscription-state/_stream"
-
-    def winners(self) -> DataFrame:
-        return self.catalog.read_parts(self.layer, self.name, WINNER_SCHEMA, "bucket")
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        rows = updates.withColumn("bucket", bucket_of("subscription_id", self.buckets))
-        touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
-        if not touched:
-            return
-        prior = self.winners().where(F.col("bucket").isin(touched))
-        both = prior.unionByName(rows.select(*prior.columns))
-        best = both.groupBy("subscription_id").agg(F.max(F.struct("updated_at", "_delete", *VALUES)).alias("_w"))
-        flat = best.select(
-            "subscription_id", "_w.updated_at", "_w._delete", *[F.col(f"_w.{c}").alias(c) for c in VALUES]
-        ).withColumn("bucket", bucket_of("subscription_id", self.buckets))
-        self.catalog.write_parts(flat, self.layer, self.name, new_run_id(), touched, "bucket")
-
-    def current(self) -> DataFrame:
-        as_changes = self.winners().select(
-            "subscription_id",
-            *VALUES,
-            "updated_at",
-            F.when(F.col("_delete"), F.lit("delete")).otherwise(F.lit("update")).alias("change_type"),
-        )
-        return change_ops.merge_subscription_state(self.base, as_changes)
-
-    def run(self) -> DataFrame:
-        feed = change_ops.valid_changes(file_stream(self.spark, self.landing, SUBSCRIPTION_UPDATES))
-        winners = feed.groupBy("subscription_id").agg(F.max(F.struct("updated_at", "_delete", *VALUES)).alias("_w"))
-        flat = winners.select(
-            "subscription_id", "_w.updated_at", "_w._delete", *[F.col(f"_w.{c}").alias(c) for c in VALUES]
-        )
-        run_until_caught_up(flat, self.upsert, self.checkpoint, output_mode="update")
-        return self.current()
-
-
-def streaming_subscription_state(spark: SparkSession, landing: str, base: DataFrame, root: str) -> DataFrame:
-    return SubscriptionStateStream(spark, landing, base, root).run()
+    checkpoint = f"{root}/subscription-state"
+    feed = change_ops.valid_changes(file_stream(spark, changes, SUBSCRIPTION_UPDATES))
+    keep_groups(feed.groupBy("subscription_id").agg(F.max(F.struct("updated_at", "_delete", *VALUES))), checkpoint)
+    winner = f"winner: struct<{_WINNER}>"
+    winners = stored_groups(spark, checkpoint, "subscription_id string", winner).select("subscription_id", "winner.*")
+    kind = F.when(F.col("deleted"), "delete").otherwise("update").alias("change_type")
+    return change_ops.merge_subscription_state(base, winners.select("subscription_id", *VALUES, "updated_at", kind))

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.dates import month_start
 from revpulse.functions.text import normalized_label
-from revpulse.sources.catalog import Catalog, new_run_id
 from revpulse.sources.schemas import SUPPORT_TICKETS
-from revpulse.streaming.common import file_stream, run_until_caught_up
-
-HOURLY_SCHEMA = "hour_start timestamp_ntz, priority string, tickets bigint, escalated bigint, hour_month date"
+from revpulse.streaming.common import file_stream, keep_groups, stored_groups
 
 
 def hourly_intake(tickets: DataFrame) -> DataFrame:
@@ -25,52 +21,11 @@ def hourly_intake(tickets: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("escalation_flag")).alias("escalated"))
 
 
-class TicketHourlyStream:
-    """Hourly intake maintained by a streaming aggregation.
+def stream_ticket_hourly(spark: SparkSession, tickets: str, root: str) -> DataFrame:
+    """The hourly intake of all tickets that have arrived at the path ``tickets``, however late.
 
-    Spark's state store keeps the running counts per hour and priority (no watermark:
-    rows of any lateness still count, and the state is bounded by hours times
-    priorities). In update mode each micro-batch emits the groups it changed with their
-    new totals; the sink rewrites the months those hours fall in.
+    The state store keeps the running counts, so its size is bounded by hours times priorities.
     """
-
-    layer = "streaming"
-    name = "ticket_hourly"
-
-    def __init__(self, spark: SparkSession, landing: str, root: str):
-        self.spark = spark
-        self.landing = landing
-        self.catalog = Catalog(spark, f"{root}/ticket-hourly")
-        self.checkpoint = f"{root}/ticket-hourly/_stream"
-
-    def stored(self) -> DataFrame:
-        return self.catalog.read_parts(self.layer, self.name, HOURLY_SCHEMA, "hour_month")
-
-    def current(self) -> DataFrame:
-        return self.stored().drop("hour_month")
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        updates = updates.withColumn("hour_month", month_start("hour_start"))
-        months = sorted(r["hour_month"] for r in updates.select("hour_month").distinct().collect())
-        if not months:
-            return
-        keys = updates.select("hour_start", "priority")
-        kept = self.stored().where(F.col("hour_month").isin(months)).join(
-            keys, ["hour_start", "priority"], "left_anti"
-        )
-        # NULL priorities do not match in the equi-join above; drop them by null-safe key.
-        null_hours = updates.where(F.col("priority").isNull()).select("hour_start")
-        kept = kept.join(null_hours.withColumn("_null", F.lit(True)), "hour_start", "left").where(
-            ~(F.col("priority").isNull() & F.coalesce(F.col("_null"), F.lit(False)))
-        ).drop("_null")
-        content = kept.unionByName(updates.select(*kept.columns))
-        self.catalog.write_parts(content, self.layer, self.name, new_run_id(), months, "hour_month")
-
-    def run(self) -> DataFrame:
-        counts = hourly_intake(file_stream(self.spark, self.landing, SUPPORT_TICKETS))
-        run_until_caught_up(counts, self.upsert, self.checkpoint, output_mode="update")
-        return self.current()
-
-
-def streaming_ticket_hourly(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    return TicketHourlyStream(spark, landing, root).run()
+    checkpoint = f"{root}/ticket-hourly"
+    keep_groups(hourly_intake(file_stream(spark, tickets, SUPPORT_TICKETS)), checkpoint)
+    return stored_groups(spark, checkpoint, "hour_start timestamp_ntz, priority string", "tickets bigint, escalated bigint")

@@ -7,55 +7,26 @@ from pyspark.sql import functions as F
 
 from revpulse.operators import health, staging
 from revpulse.plans.incremental import IncrementalUsageFacts
-from revpulse.sources.catalog import Catalog, new_run_id
 from revpulse.sources.schemas import FEATURE_USAGE, columns_of
-from revpulse.streaming.common import DEFAULT_BUCKETS, bucket_of, file_stream, run_until_caught_up
+from revpulse.streaming.common import file_stream, keep_groups, stored_groups
 
-DEDUP_SCHEMA = FEATURE_USAGE + ", bucket int"
 MONTHLY_SCHEMA = (
     "account_id string, report_month date, feature_events bigint, total_usage_count bigint, "
     "total_error_count bigint, beta_feature_events bigint, total_usage_duration_mins decimal(28,2)"
 )
 
 
-class UsageDedupStream:
-    """One row per usage id, the winning delivery, kept current as files land.
+def stream_usage_dedup(spark: SparkSession, usage: str, root: str) -> DataFrame:
+    """One row per usage id, the winning delivery of all that have arrived at the path ``usage``.
 
-    The stored table is partitioned by a hash bucket of the id. A micro-batch rewrites
-    the buckets its ids fall in: stored rows of those buckets and the new rows compete
-    under the staging order, so the result never depends on arrival order.
+    The rank of a delivery does not depend on when it arrives, so the winner of an id is the smallest
+    rank, and the state store keeps just that. A micro-batch writes only the ids it brings.
     """
-
-    layer = "streaming"
-    name = "usage_dedup"
-
-    def __init__(self, spark: SparkSession, landing: str, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.landing = landing
-        self.buckets = buckets
-        self.catalog = Catalog(spark, f"{root}/usage-dedup")
-        self.checkpoint = f"{root}/usage-dedup/_stream"
-
-    def stored(self) -> DataFrame:
-        return self.catalog.read_parts(self.layer, self.name, DEDUP_SCHEMA, "bucket")
-
-    def current(self) -> DataFrame:
-        return self.stored().select(*columns_of("feature_usage"))
-
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns_of("feature_usage")).withColumn("bucket", bucket_of("usage_id", self.buckets))
-        touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
-        if not touched:
-            return
-        prior = self.stored().where(F.col("bucket").isin(touched))
-        winners = staging.stage_feature_usage(prior.unionByName(rows)).withColumn(
-            "bucket", bucket_of("usage_id", self.buckets)
-        )
-        self.catalog.write_parts(winners, self.layer, self.name, new_run_id(), touched, "bucket")
-
-    def run(self) -> DataFrame:
-        run_until_caught_up(file_stream(self.spark, self.landing, FEATURE_USAGE), self.merge_batch, self.checkpoint)
-        return self.current()
+    checkpoint = f"{root}/usage-dedup"
+    deliveries = file_stream(spark, usage, FEATURE_USAGE)
+    keep_groups(deliveries.groupBy("usage_id").agg(F.min(staging.delivery_rank())), checkpoint)
+    found = stored_groups(spark, checkpoint, "usage_id string", f"winner: {staging.delivery_rank_type()}")
+    return found.select("usage_id", *(F.col(f"winner.{c}") for c in columns_of("feature_usage")[1:]))
 
 
 class UsageMonthlyStream(IncrementalUsageFacts):
@@ -78,11 +49,3 @@ class UsageMonthlyStream(IncrementalUsageFacts):
     def run(self, files_per_batch: int = 1) -> DataFrame:
         super().run(files_per_batch)
         return self.monthly()
-
-
-def streaming_usage_dedup(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    return UsageDedupStream(spark, landing, root).run()
-
-
-def streaming_usage_monthly(spark: SparkSession, landing: str, subscriptions: DataFrame, root: str) -> DataFrame:
-    return UsageMonthlyStream(spark, landing, subscriptions, root).run()

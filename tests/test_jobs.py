@@ -13,8 +13,8 @@ import pytest
 from revpulse.plans import jobs
 from revpulse.sources.catalog import Catalog
 from revpulse.sources.readers import SchemaMismatch
-from revpulse.streaming.tickets import TicketHourlyStream
-from revpulse.streaming.usage import UsageDedupStream
+from revpulse.streaming.tickets import stream_ticket_hourly
+from revpulse.streaming.usage import stream_usage_dedup
 
 
 def test_load_rejects_a_mismatched_table(spark, data_dir):
@@ -74,14 +74,14 @@ def test_dedup_stream_resumes_and_lets_late_winners_replace(spark):
     root = tempfile.mkdtemp(prefix="revpulse-root-")
     d = dt.date
     _land(landing, 0, [_usage("u1", d(2024, 1, 5), 1), _usage("u2", d(2024, 1, 5), 1), _usage(None, d(2024, 1, 1), 1)], USAGE_SCHEMA)
-    first = {r["usage_id"]: r["usage_date"] for r in UsageDedupStream(spark, landing, root).run().collect()}
+    first = {r["usage_id"]: r["usage_date"] for r in stream_usage_dedup(spark, landing, root).collect()}
     assert first == {"u1": d(2024, 1, 5), "u2": d(2024, 1, 5), None: d(2024, 1, 1)}
     # A later file re-delivers u1 with a later date and u2 with an earlier one.
     _land(landing, 1, [_usage("u1", d(2024, 2, 1), 7), _usage("u2", d(2023, 12, 1), 9), _usage(None, d(2024, 3, 1), 1)], USAGE_SCHEMA)
-    second = {r["usage_id"]: (r["usage_date"], r["usage_count"]) for r in UsageDedupStream(spark, landing, root).run().collect()}
+    second = {r["usage_id"]: (r["usage_date"], r["usage_count"]) for r in stream_usage_dedup(spark, landing, root).collect()}
     assert second == {"u1": (d(2024, 2, 1), 7), "u2": (d(2024, 1, 5), 1), None: (d(2024, 3, 1), 1)}
     # Running again with nothing new changes nothing.
-    third = {r["usage_id"]: (r["usage_date"], r["usage_count"]) for r in UsageDedupStream(spark, landing, root).run().collect()}
+    third = {r["usage_id"]: (r["usage_date"], r["usage_count"]) for r in stream_usage_dedup(spark, landing, root).collect()}
     assert third == second
 
 
@@ -112,10 +112,10 @@ def test_hourly_stream_counts_late_rows(spark):
     root = tempfile.mkdtemp(prefix="revpulse-root-")
     t = dt.datetime
     _land(landing, 0, [_ticket("t1", t(2024, 5, 1, 9, 5), "High", True), _ticket("t2", t(2024, 5, 1, 9, 50), " high", False)], TICKET_SCHEMA)
-    TicketHourlyStream(spark, landing, root).run()
+    stream_ticket_hourly(spark, landing, root)
     # Weeks later a ticket for the same hour arrives, plus one with no priority.
     _land(landing, 1, [_ticket("t3", t(2024, 5, 1, 9, 59), "HIGH", True), _ticket("t4", t(2024, 6, 1, 0, 0), None, False)], TICKET_SCHEMA)
-    got = {(r["hour_start"], r["priority"]): (r["tickets"], r["escalated"]) for r in TicketHourlyStream(spark, landing, root).run().collect()}
+    got = {(r["hour_start"], r["priority"]): (r["tickets"], r["escalated"]) for r in stream_ticket_hourly(spark, landing, root).collect()}
     assert got == {(t(2024, 5, 1, 9), "high"): (3, 2), (t(2024, 6, 1, 0), None): (1, 0)}
 
 
