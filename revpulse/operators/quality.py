@@ -331,3 +331,14 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
             )
     report = _union(frames)
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two quality reports side by side, with a ``status`` that says what became of each check."""
+    check = ["model_name", "check_type", "column_name"]
+    both = before.select(*check, F.col("failures").alias("failures_before")).join(
+        after.select(*check, F.col("failures").alias("failures_after")), check
+    )
+    was, now = F.col("failures_before") > 0, F.col("failures_after") > 0
+    status = F.when(was & now, "failing").when(was, "fixed").when(now, "broken").otherwise("passing")
+    return both.withColumn("status", status)

@@ -91,3 +91,18 @@ def stage_support_tickets(raw: DataFrame) -> DataFrame:
 
 def stage_churn_events(raw: DataFrame) -> DataFrame:
     return raw.select(*columns_of("churn_events"))
+
+
+def staging_sql(name: str, relation: str) -> str:
+    """The staged form of a raw table as SQL over ``relation``, for views that other sessions read."""
+    columns = {c: c for c in columns_of(name)}
+    if name == "accounts":
+        columns |= {"plan_tier": "plan_tier AS initial_plan_tier", "seats": "seats AS initial_seats"}
+    if name == "subscriptions":
+        columns["is_active"] = "coalesce(end_date IS NULL AND NOT is_trial, false) AS is_active"
+    selected = ", ".join(columns.values())
+    if name != "feature_usage":
+        return f"SELECT {selected} FROM {relation}"
+    ties = ", ".join(f"{c} ASC NULLS LAST" for c in USAGE_TIE_ORDER)
+    rank = f"row_number() OVER (PARTITION BY usage_id ORDER BY usage_date DESC NULLS FIRST, {ties})"
+    return f"SELECT {selected} FROM (SELECT *, {rank} AS delivery FROM {relation}) WHERE delivery = 1"

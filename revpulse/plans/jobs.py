@@ -1,27 +1,29 @@
 """Jobs that load, build, validate and refresh stored tables.
 
-Each job takes the folder of raw tables (``location``), writes through a versioned
-``Catalog`` (below ``target``, by default a folder for that location under the
-session's shared checkpoint folder) and returns a DataFrame that reads back what it
-wrote. Heavy intermediate results are written and re-read rather than cached, so a
-lost executor re-reads a table instead of replaying the whole lineage.
+Each job takes the folder of raw tables (``location``), writes named tables in schemas that begin
+with ``prefix``, and returns a DataFrame that reads back what it wrote. Heavy intermediate results
+are written and re-read rather than cached, so a lost executor re-reads a table instead of replaying
+the whole lineage. Jobs that write the same tables must run one after another.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revpulse.functions.dates import date_lit, resolve_as_of
 from revpulse.operators import changes as change_ops
 from revpulse.operators import health, quality, revenue
+from revpulse.operators.staging import staging_sql
 from revpulse.plans.models import ModelSet
-from revpulse.sources.catalog import Catalog, default_root, new_run_id
-from revpulse.sources.readers import check_schema, read_source, table_path
-from revpulse.sources.schemas import RAW_TABLES, schema_of
+from revpulse.sources.readers import Sources, check_schema, load_csv, read_source, table_path
+from revpulse.sources.schemas import MODEL_SOURCES, RAW_TABLES, SUBSCRIPTION_COLUMNS, schema_of
+from revpulse.sources.warehouse import PREFIX, append_rows, replace_parts, replace_table, replace_view
 
 STAGING = ("stg_accounts", "stg_subscriptions", "stg_feature_usage", "stg_support_tickets", "stg_churn_events")
 TRANSFORM = (
@@ -55,8 +57,13 @@ CHECK_NAMES = {
 }
 
 
-def _catalog(spark: SparkSession, location: str, target: str | None) -> Catalog:
-    return Catalog(spark, target or default_root(spark, location))
+LAYERS = {"staging": STAGING, "transform": TRANSFORM, "reporting": REPORTING}
+
+
+def relation(prefix: str, model: str) -> str:
+    """The name under which a model is stored, such as ``analytics_transform.dim_accounts``."""
+    layer = next(layer for layer, names in LAYERS.items() if model in names)
+    return f"{prefix}_{layer}.{CHECK_NAMES[model]}"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -66,34 +73,49 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------- loading
 
 
-def run_load_raw_sources(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def run_load_raw_sources(spark: SparkSession, location: str, prefix: str = PREFIX) -> DataFrame:
     """Copy the six raw tables into the raw layer, enforcing their declared schemas.
 
-    Every schema is checked before anything is written, so a mismatch fails the job
-    with an error naming the table and no table of the run is published. Rows are kept
-    exactly as delivered. Returns ``table_name, row_count, null_key_rows`` read back
-    from the written tables.
+    Every schema is checked before anything is written, so a mismatch fails the job with an error
+    naming the table, and all tables stay as they were. Rows are kept exactly as delivered. Returns
+    ``table_name, row_count, null_key_rows`` read back from the written tables.
     """
-    catalog = _catalog(spark, location, target)
     frames = {}
     for name in RAW_TABLES:
         df = spark.read.parquet(table_path(location, name))
         check_schema(name, df.schema)
         frames[name] = df
-    run = new_run_id()
     counts = []
     for name, df in frames.items():
-        path = catalog.write(df, "raw", name, run)
-        written = spark.read.schema(schema_of(name)).parquet(path)
-        key = written.columns[0]
-        counts.append(
-            written.agg(
-                F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(key).isNull()).alias("null_key_rows")
-            ).select(F.lit(name).alias("table_name"), "row_count", "null_key_rows")
-        )
+        written = replace_table(df, f"{prefix}_raw.{name}")
+        missing = F.count_if(F.col(written.columns[0]).isNull()).alias("null_key_rows")
+        counts.append(written.agg(F.count("*").alias("row_count"), missing).select(F.lit(name).alias("table_name"), "row_count", "null_key_rows"))
     return _union(counts)
 
 
+def load_csv_sources(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
+    """Load ``<table>.csv`` of the five source tables from ``folder`` into the raw layer.
+
+    A file whose header or values don't fit the declared columns fails the load with an error that
+    names it, and its table stays as it was. Returns rows, NULLs and characters per table and column,
+    read back from the written tables.
+    """
+    frames = []
+    for name in MODEL_SOURCES:
+        path = f"{folder}/{name}.csv"
+        try:
+            written = replace_table(load_csv(spark, name, path), f"{prefix}_raw.{name}")
+        except Exception as error:
+            raise ValueError(f"{path} can't be loaded as {name}: {error}") from error
+        columns = []
+        for field in schema_of(name):
+            size = F.sum(F.length(field.name)) if field.dataType == T.StringType() else F.lit(None)
+            columns.append(F.struct(F.lit(field.name).alias("column_name"), F.count("*").alias("row_count"),
+                                    F.count_if(F.col(field.name).isNull()).alias("null_count"), size.cast("bigint").alias("text_length")))
+        frames.append(written.agg(F.array(*columns).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    return _union(frames)
+
+
 def run_source_freshness(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Latest event date or time of each raw table and its age in days at ``as_of``."""
     as_of = resolve_as_of(as_of)
@@ -122,117 +144,110 @@ def run_source_freshness(spark: SparkSession, location: str, as_of=None) -> Data
 # --------------------------------------------------------------------------- full builds
 
 
-def build_models(models: ModelSet, catalog: Catalog, run: str) -> dict[str, DataFrame]:
-    """Publish staging as views, write the seven transform and three reporting tables.
+def build_models(models: ModelSet, prefix: str, stored: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Replace the five staging views, seven transform and three reporting tables; each as stored.
 
-    Reporting tables are computed from the transform tables as written, which cuts
-    their lineage. Returns every relation as read back.
+    The views read the files of the raw tables, or the named tables that ``stored`` gives for some of
+    them. Later models are computed from earlier ones as written, which cuts their lineage.
     """
-    spark = models.spark
-    built: dict[str, DataFrame] = {}
-    for name in STAGING:
-        view = getattr(models, name)
-        view.createOrReplaceTempView(name)
-        built[name] = spark.table(name)
-
-    transform = {
-        "account_dimension": models.account_dimension,
-        "subscription_facts": models.subscription_facts,
-        "usage_facts": models.usage_facts,
-        "ticket_facts": models.ticket_facts,
-        "churn_facts": models.churn_facts,
-        "subscription_spine": models.subscription_spine,
-    }
-    for name, df in transform.items():
-        part = ["report_month"] if name == "subscription_spine" else None
-        catalog.write(df, "transform", name, run, models.as_of, partition_by=part)
-        built[name] = catalog.read("transform", name)
+    spark, sources = models.spark, models.sources
+    relations = {name: f"parquet.`{table_path(sources.location, name)}`" for name in MODEL_SOURCES} | (stored or {})
+    built = {f"stg_{name}": replace_view(spark, relation(prefix, f"stg_{name}"), staging_sql(name, source)) for name, source in relations.items()}
+
+    def store(name: str, df: DataFrame) -> None:
+        built[name] = replace_table(df, relation(prefix, name))
+
+    for name in TRANSFORM[:-1]:
+        store(name, getattr(models, name))
     usage, support = health.monthly_usage(built["usage_facts"]), health.monthly_support(built["ticket_facts"])
-    scorecard = health.health_scorecard(usage, support, models.health_config)
-    catalog.write(scorecard, "transform", "health_scorecard", run, models.as_of)
-    built["health_scorecard"] = catalog.read("transform", "health_scorecard")
-
-    waterfall = models.mrr_waterfall
-    catalog.write(waterfall, "reporting", "mrr_waterfall", run, models.as_of)
-    built["mrr_waterfall"] = catalog.read("reporting", "mrr_waterfall")
-    summary = revenue.mrr_summary(built["mrr_waterfall"], models.ending_mrr)
-    catalog.write(summary, "reporting", "mrr_summary", run, models.as_of)
-    built["mrr_summary"] = catalog.read("reporting", "mrr_summary")
-    catalog.write(health.health_summary(built["health_scorecard"]), "reporting", "health_summary", run, models.as_of)
-    built["health_summary"] = catalog.read("reporting", "health_summary")
-    for layer, names in (("transform", TRANSFORM), ("reporting", REPORTING)):
-        for name in names:
-            catalog.publish(layer, name)
+    store("health_scorecard", health.health_scorecard(usage, support, models.health_config))
+    store("mrr_waterfall", models.mrr_waterfall)
+    store("mrr_summary", revenue.mrr_summary(built["mrr_waterfall"], models.ending_mrr))
+    store("health_summary", health.health_summary(built["health_scorecard"]))
     return built
 
 
-def store_quality_report(built: dict[str, DataFrame], catalog: Catalog, run: str, as_of: dt.date) -> DataFrame:
-    """Run the declared checks on the stored models and keep the report with its ``as_of``."""
+def store_quality_report(built: dict[str, DataFrame], prefix: str, as_of: dt.date) -> DataFrame:
+    """Run the declared checks on the stored models and add the report to the history of runs.
+
+    ``run_id`` tells runs apart, and ``as_of`` and ``checked_at`` say what they were about. Returns the
+    rows of this run.
+    """
+    run = uuid.uuid4().hex
     report = quality.quality_report({CHECK_NAMES[k]: v for k, v in built.items()})
-    catalog.write(report.withColumn("as_of", date_lit(as_of)), "reporting", "quality_report", run, as_of)
-    catalog.publish("reporting", "quality_report")
-    return catalog.read("reporting", "quality_report")
+    stamped = report.select("*", F.lit(run).alias("run_id"), date_lit(as_of).alias("as_of"), F.current_timestamp().alias("checked_at"))
+    return append_rows(stamped, f"{prefix}_quality.runs").where(F.col("run_id") == run).select(report.columns)
 
 
-def run_quality_report(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
+def run_quality_report(spark: SparkSession, location: str, as_of=None, prefix: str = PREFIX) -> DataFrame:
     """Build all models, then run the 49 declared checks on the stored tables.
 
-    The report is stored with the run's ``as_of``; returns one row per check.
+    The report joins the history of runs with its ``as_of``; returns one row per check.
     """
     models = ModelSet.at(spark, location, as_of)
-    catalog = _catalog(spark, location, target)
-    run = new_run_id()
-    return store_quality_report(build_models(models, catalog, run), catalog, run, models.as_of).drop("as_of")
+    return store_quality_report(build_models(models, prefix), prefix, models.as_of)
 
 
-def run_build_all_models(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
+def run_track_quality_runs(spark: SparkSession, location: str, as_of=None, prefix: str = PREFIX) -> DataFrame:
+    """Which declared checks break or are fixed when the subscription change feed is merged.
+
+    The models are built and checked before and after the merge, and both reports join the history.
+    """
+    models = ModelSet.at(spark, location, as_of)
+    before = store_quality_report(build_models(models, prefix), prefix, models.as_of)
+    feed = read_source(spark, "subscription_updates", location)
+    table = f"{prefix}_merged_raw.subscriptions"
+    merged = replace_table(change_ops.merge_subscription_state(models.subscriptions, feed).select(*SUBSCRIPTION_COLUMNS), table)
+    changed = ModelSet(Sources(spark, location, frames={"subscriptions": merged}), models.as_of)
+    built = build_models(changed, f"{prefix}_merged", {"subscriptions": table})
+    return quality.compare_reports(before, store_quality_report(built, prefix, models.as_of))
+
+
+def run_build_all_models(spark: SparkSession, location: str, as_of=None, prefix: str = PREFIX) -> DataFrame:
     """Full rebuild: 5 staging views, 7 transform and 3 reporting tables, then the 49
     declared checks, stored with the run's ``as_of``. Failing checks are reported, not
     fatal. Returns ``model_name, layer, row_count`` per built relation."""
     models = ModelSet.at(spark, location, as_of)
-    catalog = _catalog(spark, location, target)
-    run = new_run_id()
-    built = build_models(models, catalog, run)
-    store_quality_report(built, catalog, run, models.as_of)
-    layers = {**{n: "staging" for n in STAGING}, **{n: "transform" for n in TRANSFORM}, **{n: "reporting" for n in REPORTING}}
-    counts = [
-        built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("model_name"), F.lit(layer).alias("layer"), "row_count"
-        )
-        for name, layer in layers.items()
-    ]
-    return _union(counts)
-
-
-def run_build_revenue_reports(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
-    """Revenue job: write the spine (by month), the waterfall and the summary; return the
+    built = build_models(models, prefix)
+    store_quality_report(built, prefix, models.as_of)
+    return _union([
+        built[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model_name"), F.lit(layer).alias("layer"), "row_count")
+        for layer, names in LAYERS.items() for name in names
+    ])
+
+
+def run_publish_named_layers(spark: SparkSession, location: str, as_of=None, prefix: str = PREFIX) -> DataFrame:
+    """Build all models and list them as a session that didn't build them finds them, with their rows."""
+    build_models(ModelSet.at(spark, location, as_of), prefix)
+    other = spark.newSession()
+    found = []
+    for layer in LAYERS:
+        schema = f"{prefix}_{layer}"
+        for table in other.catalog.listTables(schema):
+            kind = "view" if table.tableType == "VIEW" else "table"
+            found.append((schema.lower(), table.name.lower(), kind, other.table(f"{schema}.{table.name}").count()))
+    return spark.createDataFrame(found, "schema_name string, relation_name string, relation_type string, row_count bigint")
+
+
+def run_build_revenue_reports(spark: SparkSession, location: str, as_of=None, prefix: str = PREFIX) -> DataFrame:
+    """Revenue job: write the spine, the waterfall and the summary; return the
     summary's month, accounts, beginning, net change and ending MRR."""
     models = ModelSet.at(spark, location, as_of)
-    catalog = _catalog(spark, location, target)
-    run = new_run_id()
-    catalog.write(models.subscription_spine, "transform", "subscription_spine", run, models.as_of, ["report_month"])
-    catalog.write(models.mrr_waterfall, "reporting", "mrr_waterfall", run, models.as_of)
-    summary = revenue.mrr_summary(catalog.read("reporting", "mrr_waterfall"), models.ending_mrr)
-    catalog.write(summary, "reporting", "mrr_summary", run, models.as_of)
-    return catalog.read("reporting", "mrr_summary").select(
-        "report_month", "active_accounts", "beginning_mrr", "net_mrr_change", "ending_mrr"
-    )
+    replace_table(models.subscription_spine, relation(prefix, "subscription_spine"))
+    waterfall = replace_table(models.mrr_waterfall, relation(prefix, "mrr_waterfall"))
+    summary = replace_table(revenue.mrr_summary(waterfall, models.ending_mrr), relation(prefix, "mrr_summary"))
+    return summary.select("report_month", "active_accounts", "beginning_mrr", "net_mrr_change", "ending_mrr")
 
 
-def run_build_health_reports(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def run_build_health_reports(spark: SparkSession, location: str, prefix: str = PREFIX) -> DataFrame:
     """Health job: write usage and ticket facts, the scorecard and the health summary;
     return the summary's counts, mean and median."""
     models = ModelSet.at(spark, location)
-    catalog = _catalog(spark, location, target)
-    run = new_run_id()
-    catalog.write(models.usage_facts, "transform", "usage_facts", run)
-    catalog.write(models.ticket_facts, "transform", "ticket_facts", run)
-    usage = catalog.read("transform", "usage_facts")
-    tickets = catalog.read("transform", "ticket_facts")
+    usage = replace_table(models.usage_facts, relation(prefix, "usage_facts"))
+    tickets = replace_table(models.ticket_facts, relation(prefix, "ticket_facts"))
     scorecard = health.health_scorecard(health.monthly_usage(usage), health.monthly_support(tickets))
-    catalog.write(scorecard, "transform", "health_scorecard", run)
-    catalog.write(health.health_summary(catalog.read("transform", "health_scorecard")), "reporting", "health_summary", run)
-    return catalog.read("reporting", "health_summary").select(
+    scorecard = replace_table(scorecard, relation(prefix, "health_scorecard"))
+    return replace_table(health.health_summary(scorecard), relation(prefix, "health_summary")).select(
         "report_month",
         "total_accounts",
         "healthy_accounts",
@@ -303,22 +318,19 @@ def split_by_checks(df: DataFrame, checks: list[tuple], parents: DataFrame | Non
     return df.select(*cols, failed.alias("failed_checks"))
 
 
-def run_validate_and_quarantine_sources(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def run_validate_and_quarantine_sources(spark: SparkSession, location: str, prefix: str = PREFIX) -> DataFrame:
     """Split each raw source into clean rows and a quarantine carrying the failed check
     names; clean plus quarantined rows equal the input. Returns the failing row count
     of every declared check (zero included)."""
-    catalog = _catalog(spark, location, target)
-    run = new_run_id()
     accounts = read_source(spark, "accounts", location)
     frames = []
     for table, checks in ROW_CHECKS.items():
         df = read_source(spark, table, location)
         needs_parent = any(kind == "relationship" for _, kind, _, _ in checks)
         marked = split_by_checks(df, checks, accounts if needs_parent else None)
-        catalog.write(marked, "validated", f"{table}_checked", run)
-        stored = catalog.read("validated", f"{table}_checked")
-        catalog.write(stored.where(F.size("failed_checks") == 0).drop("failed_checks"), "clean", table, run)
-        catalog.write(stored.where(F.size("failed_checks") > 0), "quarantine", table, run)
+        stored = replace_table(marked, f"{prefix}_validated.{table}")
+        replace_table(stored.where(F.size("failed_checks") == 0).drop("failed_checks"), f"{prefix}_clean.{table}")
+        replace_table(stored.where(F.size("failed_checks") > 0), f"{prefix}_quarantine.{table}")
         counts = stored.agg(
             *[F.count_if(F.array_contains("failed_checks", name)).alias(f"c{i}") for i, (name, *_) in enumerate(checks)]
         )
@@ -340,36 +352,21 @@ def run_validate_and_quarantine_sources(spark: SparkSession, location: str, targ
 # --------------------------------------------------------------------------- change feed
 
 
-def run_merge_subscription_state(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def run_merge_subscription_state(spark: SparkSession, location: str, prefix: str = PREFIX) -> DataFrame:
     """Upsert the change feed into the stored subscription state and return it.
 
     Every run starts from the given subscriptions, so a replaced table is taken up and a
     rerun gives the same state.
     """
-    catalog = _catalog(spark, location, target)
-    merged = change_ops.merge_subscription_state(
-        read_source(spark, "subscriptions", location), read_source(spark, "subscription_updates", location)
-    )
-    catalog.write(merged, "state", "subscriptions", new_run_id())
-    return catalog.read("state", "subscriptions")
+    subs, feed = read_source(spark, "subscriptions", location), read_source(spark, "subscription_updates", location)
+    return replace_table(change_ops.merge_subscription_state(subs, feed), f"{prefix}_state.subscriptions")
 
 
-def run_snapshot_subscription_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def run_snapshot_subscription_history(spark: SparkSession, location: str, prefix: str = PREFIX) -> DataFrame:
     """Type-2 history of plan, seats, MRR, end date and trial flag from the base table
-    and the change feed; written as a new version and returned."""
-    catalog = _catalog(spark, location, target)
-    history = change_ops.subscription_history(
-        read_source(spark, "subscriptions", location), read_source(spark, "subscription_updates", location)
-    )
-    catalog.write(history, "history", "subscription_history", new_run_id())
-    return catalog.read("history", "subscription_history")
-
-
-SPINE_SCHEMA = (
-    "subscription_id string, account_id string, report_month date, plan_tier string, seats int, "
-    "mrr_amount decimal(18,2), start_date date, end_date date, upgrade_flag boolean, downgrade_flag boolean, "
-    "churn_flag boolean, billing_frequency string"
-)
+    and the change feed; it replaces the stored one and is returned."""
+    subs, feed = read_source(spark, "subscriptions", location), read_source(spark, "subscription_updates", location)
+    return replace_table(change_ops.subscription_history(subs, feed), f"{prefix}_state.subscription_history")
 
 
 def touched_months(old_rows: DataFrame, new_rows: DataFrame, as_of) -> list[dt.date]:
@@ -384,36 +381,23 @@ def touched_months(old_rows: DataFrame, new_rows: DataFrame, as_of) -> list[dt.d
     return sorted(r["report_month"] for r in spans.distinct().collect())
 
 
-def refresh_spine(
-    catalog: Catalog, base: DataFrame, feed: DataFrame, as_of, run: str | None = None
-) -> DataFrame:
-    """Merge ``feed`` into ``base`` and rewrite only the spine months the changes touch.
+def refresh_spine(table: str, base: DataFrame, feed: DataFrame, as_of) -> DataFrame:
+    """Merge ``feed`` into ``base`` and rewrite only the months of the stored spine that changes touch.
 
-    The stored spine (month-partitioned) is built in full from ``base`` the first
-    time. Returns the stored spine after the refresh.
+    ``table`` holds the spine of ``base``, partitioned by month. Returns it after the refresh.
     """
-    run = run or new_run_id()
-    if not catalog.current_parts("incremental", "subscription_spine"):
-        initial = revenue.subscription_spine(base, as_of)
-        months = [r["report_month"] for r in initial.select("report_month").distinct().collect()]
-        catalog.write_parts(initial, "incremental", "subscription_spine", run + "-0", months, "report_month", as_of)
-    merged = change_ops.merge_subscription_state(base, feed).select(*base.columns[:14])
+    merged = change_ops.merge_subscription_state(base, feed).select(*SUBSCRIPTION_COLUMNS)
     changed_ids = change_ops.valid_changes(feed).select("subscription_id").distinct()
-    old_rows = base.join(changed_ids, "subscription_id", "left_semi")
-    new_rows = merged.join(changed_ids, "subscription_id", "left_semi")
-    months = touched_months(old_rows, new_rows, as_of)
+    months = touched_months(base.join(changed_ids, "subscription_id", "left_semi"), merged.join(changed_ids, "subscription_id", "left_semi"), as_of)
     if months:
-        fresh = revenue.subscription_spine(merged, as_of).where(F.col("report_month").isin(months))
-        catalog.write_parts(fresh, "incremental", "subscription_spine", run + "-1", months, "report_month", as_of)
-    return catalog.read_parts("incremental", "subscription_spine", SPINE_SCHEMA, "report_month")
+        replace_parts(revenue.subscription_spine(merged, as_of), table, "report_month", months)
+    return feed.sparkSession.table(table).select(*revenue.SPINE_COLUMNS)
 
 
-def run_incremental_subscription_spine(
-    spark: SparkSession, location: str, as_of=None, target: str | None = None
-) -> DataFrame:
-    """Refresh the stored spine after the change feed, rewriting only touched months."""
+def run_incremental_subscription_spine(spark: SparkSession, location: str, as_of=None, prefix: str = PREFIX) -> DataFrame:
+    """Store the spine of the subscriptions, then refresh it after the change feed month by month."""
     as_of = resolve_as_of(as_of)
-    catalog = Catalog(spark, (target or default_root(spark, location)) + f"/spine-{as_of.isoformat()}")
     base = change_ops.base_state(read_source(spark, "subscriptions", location))
-    feed = read_source(spark, "subscription_updates", location)
-    return refresh_spine(catalog, base, feed, as_of)
+    table = f"{prefix}_incremental.subscription_spine"
+    replace_parts(revenue.subscription_spine(base, as_of), table, "report_month")
+    return refresh_spine(table, base, read_source(spark, "subscription_updates", location), as_of)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from revpulse.sources.schemas import DDL, RAW_TABLES, schema_of
 
@@ -64,33 +64,44 @@ def read_source(spark: SparkSession, name: str, location: str, strict: bool = Fa
     return conform(df, name)
 
 
+# Stands for quoted empty text while a file is read, because Spark reads that as NULL otherwise.
+_EMPTY = "\x00empty"
+
+
 def load_csv(spark: SparkSession, name: str, path: str, header: bool = True) -> DataFrame:
     """Load a delimited export of a raw table with its declared schema.
 
     Malformed rows make the read fail instead of being silently turned into NULLs, and so does a
     header whose names or order differ from the declared columns. Quoted text may hold line
-    breaks, and quotes written twice.
+    breaks, and quotes written twice. An empty field is NULL, and ``""`` is empty text.
     """
-    return (
+    rows = (
         spark.read.schema(schema_of(name))
         .option("header", header)
         .option("enforceSchema", not header)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("emptyValue", _EMPTY)
+        .option("maxCharsPerColumn", -1)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+    texts = {f.name for f in rows.schema if f.dataType == StringType()}
+    return rows.select(*(F.when(F.col(c) != _EMPTY, F.col(c)).when(F.col(c).isNotNull(), "").alias(c) if c in texts else F.col(c) for c in rows.columns))
 
 
 class Sources:
-    """Lazy access to the raw tables below one folder, each read once per instance."""
+    """Lazy access to the raw tables below one folder, each read once per instance.
+
+    ``frames`` may hold other contents for some of them.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, location: str, strict: bool = False, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
         self.strict = strict
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

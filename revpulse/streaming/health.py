@@ -6,91 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.operators import facts, health
-from revpulse.plans.incremental import IncrementalUsageFacts
-from revpulse.sources.catalog import new_run_id
-from revpulse.sources.schemas import SUPPORT_TICKETS
-from revpulse.streaming.common import file_stream, run_until_caught_up
+from revpulse.sources.schemas import SUPPORT_TICKETS, columns_of
+from revpulse.streaming.common import file_stream, keep_groups, stored_groups
+from revpulse.streaming.usage import stream_usage_monthly
 
-TICKET_FACTS_SCHEMA = (
-    "ticket_id string, account_id string, submitted_at timestamp_ntz, closed_at timestamp_ntz, "
-    "resolution_time_hours decimal(10,2), priority string, first_response_time_minutes int, "
-    "satisfaction_score int, escalation_flag boolean, ticket_month date, resolution_speed_tier string"
-)
-SCORECARD_SCHEMA = (
-    "account_id string, report_month date, feature_events bigint, total_usage_count bigint, "
-    "total_error_count bigint, beta_feature_events bigint, total_usage_duration_mins decimal(28,2), "
-    "support_tickets_count bigint, avg_satisfaction_score double, escalation_count bigint, "
-    "low_satisfaction_tickets bigint, avg_resolution_hours double, slowest_resolution_tier string, "
-    "health_score double, health_tier string"
-)
 
+def stream_tickets(spark: SparkSession, tickets: str, root: str) -> DataFrame:
+    """Every ticket that has arrived at the path ``tickets``, once."""
+    checkpoint = f"{root}/tickets"
+    columns = columns_of("support_tickets")
+    arrived = file_stream(spark, tickets, SUPPORT_TICKETS)
+    keep_groups(arrived.groupBy("ticket_id").agg(F.max(F.struct(*columns[1:]))), checkpoint)
+    rest = SUPPORT_TICKETS.split(", ", 1)[1]
+    return stored_groups(spark, checkpoint, "ticket_id string", f"ticket: struct<{rest}>").select("ticket_id", "ticket.*")
 
-class AccountHealthStream:
-    """Account-month health scores kept current from two streams.
 
-    Usage files merge into month-partitioned usage facts (re-deliveries resolved);
-    ticket files add to month-partitioned ticket facts. Each micro-batch of either
-    stream recomputes the scorecard of exactly the months it changed, from the stored
-    facts of those months, so late rows of any age land in their own month.
-    """
-
-    layer = "streaming"
-
-    def __init__(
-        self, spark: SparkSession, usage_landing: str, ticket_landing: str, subscriptions: DataFrame, root: str
-    ):
-        self.spark = spark
-        self.ticket_landing = ticket_landing
-        self.usage = _ScoredUsage(spark, usage_landing, subscriptions, f"{root}/account-health", self)
-        self.catalog = self.usage.catalog
-        self.ticket_checkpoint = f"{root}/account-health/_tickets"
-
-    def tickets(self) -> DataFrame:
-        return self.catalog.read_parts(self.layer, "ticket_facts", TICKET_FACTS_SCHEMA, "ticket_month")
-
-    def scorecard(self) -> DataFrame:
-        return self.catalog.read_parts(self.layer, "health_scorecard", SCORECARD_SCHEMA, "report_month")
-
-    def rescore(self, usage: DataFrame, tickets: DataFrame, months: list, run: str) -> list[tuple]:
-        """Stage the scorecard of ``months`` from all their facts; returns its catalog entries."""
-        card = health.health_scorecard(health.monthly_usage(usage), health.monthly_support(tickets))
-        return self.catalog.stage_parts(card, self.layer, "health_scorecard", run, months, "report_month")
-
-    def merge_tickets(self, batch: DataFrame, batch_id: int) -> None:
-        run = new_run_id()
-        new = facts.ticket_facts(batch)
-        months = sorted(r["ticket_month"] for r in new.select("ticket_month").distinct().collect())
-        if not months:
-            return
-        prior = self.tickets().where(F.col("ticket_month").isin(months))
-        content = prior.join(new.select("ticket_id"), "ticket_id", "left_anti").unionByName(new.select(*prior.columns))
-        entries = self.catalog.stage_parts(content, self.layer, "ticket_facts", run, months, "ticket_month")
-        tickets = self.catalog.staged(self.layer, "ticket_facts", run, TICKET_FACTS_SCHEMA)
-        usage = self.usage.stored().where(F.col("usage_month").isin(months)).drop("usage_month")
-        self.catalog.record(entries + self.rescore(usage, tickets, months, run))
+def stream_account_health(spark: SparkSession, usage: str, tickets: str, subs: DataFrame, root: str) -> DataFrame:
+    """Account-month health scores of all usage and tickets so far.
 
-    def run(self) -> DataFrame:
-        self.usage.run()
-        tickets = file_stream(self.spark, self.ticket_landing, SUPPORT_TICKETS)
-        run_until_caught_up(tickets, self.merge_tickets, self.ticket_checkpoint)
-        return self.scorecard().select(
-            "account_id", "report_month", "feature_events", "support_tickets_count", "health_score", "health_tier"
-        )
-
-
-class _ScoredUsage(IncrementalUsageFacts):
-    """Usage facts that are committed together with the scores of their months."""
-
-    def __init__(self, spark: SparkSession, landing: str, subscriptions: DataFrame, root: str, owner: AccountHealthStream):
-        super().__init__(spark, landing, subscriptions, root)
-        self.owner = owner
-
-    def derive(self, usage: DataFrame, months: list, run: str) -> list[tuple]:
-        tickets = self.owner.tickets().where(F.col("ticket_month").isin(months))
-        return self.owner.rescore(usage, tickets, months, run)
-
-
-def streaming_account_health(
-    spark: SparkSession, usage_landing: str, ticket_landing: str, subscriptions: DataFrame, root: str
-) -> DataFrame:
-    return AccountHealthStream(spark, usage_landing, ticket_landing, subscriptions, root).run()
+    Both streams keep their latest rows in the state store, where late rows of any age and repeated
+    deliveries take their places; the scores follow from them by the batch rules.
+    """
+    support = health.monthly_support(facts.ticket_facts(stream_tickets(spark, tickets, root)))
+    return health.health_scorecard(stream_usage_monthly(spark, usage, subs, root), support).select(
+        "account_id", "report_month", "feature_events", "support_tickets_count", "health_score", "health_tier"
+    )

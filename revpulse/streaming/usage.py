@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.operators import health, staging
-from revpulse.plans.incremental import IncrementalUsageFacts
 from revpulse.sources.schemas import FEATURE_USAGE, columns_of
 from revpulse.streaming.common import file_stream, keep_groups, stored_groups
 
-MONTHLY_SCHEMA = (
-    "account_id string, report_month date, feature_events bigint, total_usage_count bigint, "
-    "total_error_count bigint, beta_feature_events bigint, total_usage_duration_mins decimal(28,2)"
-)
 
 
 def stream_usage_dedup(spark: SparkSession, usage: str, root: str) -> DataFrame:
@@ -29,23 +24,6 @@ def stream_usage_dedup(spark: SparkSession, usage: str, root: str) -> DataFrame:
     return found.select("usage_id", *(F.col(f"winner.{c}") for c in columns_of("feature_usage")[1:]))
 
 
-class UsageMonthlyStream(IncrementalUsageFacts):
-    """Monthly usage per account, kept current from usage files and a static
-    subscription table. Each micro-batch merges its rows into month-partitioned usage
-    facts (re-deliveries resolved by the staging order) and re-aggregates exactly the
-    months it changed."""
-
-    def __init__(self, spark: SparkSession, landing: str, subscriptions: DataFrame, root: str):
-        super().__init__(spark, landing, subscriptions, f"{root}/usage-monthly")
-        self.checkpoint = f"{root}/usage-monthly/_stream"
-
-    def monthly(self) -> DataFrame:
-        return self.catalog.read_parts(self.layer, "monthly_usage", MONTHLY_SCHEMA, "report_month")
-
-    def derive(self, usage: DataFrame, months: list, run: str) -> list[tuple]:
-        monthly = health.monthly_usage(usage)
-        return self.catalog.stage_parts(monthly, self.layer, "monthly_usage", run, months, "report_month")
-
-    def run(self, files_per_batch: int = 1) -> DataFrame:
-        super().run(files_per_batch)
-        return self.monthly()
+def stream_usage_monthly(spark: SparkSession, usage: str, subs: DataFrame, root: str) -> DataFrame:
+    """Monthly usage per account of all deliveries so far, each event counted in its winner's month."""
+    return health.monthly_usage_of_owners(stream_usage_dedup(spark, usage, root), subs)

@@ -1,4 +1,4 @@
-"""Jobs: schema enforcement, versioned replacement, and streams that resume."""
+"""Jobs: schema enforcement, replaced tables, CSV loading, and streams that resume."""
 
 from __future__ import annotations
 
@@ -10,11 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from revpulse.operators import quality
 from revpulse.plans import jobs
-from revpulse.sources.catalog import Catalog
-from revpulse.sources.readers import SchemaMismatch
+from revpulse.plans.models import ModelSet
+from revpulse.sources.readers import SchemaMismatch, load_csv
+from revpulse.sources.schemas import columns_of
+from revpulse.sources.warehouse import append_rows, replace_parts, replace_table
 from revpulse.streaming.tickets import stream_ticket_hourly
 from revpulse.streaming.usage import stream_usage_dedup
+from tests.compare import differences, spark_rows
+from tests.conftest import frame
 
 
 def test_load_rejects_a_mismatched_table(spark, data_dir):
@@ -25,20 +30,64 @@ def test_load_rejects_a_mismatched_table(spark, data_dir):
         if name == "churn_events":
             table = table.drop(["feedback_text"])
         pq.write_table(table, os.path.join(bad, f"{name}.parquet"))
-    target = tempfile.mkdtemp(prefix="revpulse-target-")
     with pytest.raises(SchemaMismatch, match="churn_events"):
-        jobs.run_load_raw_sources(spark, bad, target)
-    assert not os.path.exists(os.path.join(target, "raw"))
+        jobs.run_load_raw_sources(spark, bad, "bad_load")
+    assert not spark.catalog.databaseExists("bad_load_raw")
 
 
-def test_rerun_publishes_a_new_version(spark, data_dir):
-    target = tempfile.mkdtemp(prefix="revpulse-target-")
+def test_rerun_replaces_tables(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
-    first = {r["table_name"]: r["row_count"] for r in jobs.run_load_raw_sources(spark, src, target).collect()}
-    second = {r["table_name"]: r["row_count"] for r in jobs.run_load_raw_sources(spark, src, target).collect()}
-    assert first == second
-    runs = Catalog(spark, target).entries("raw", "accounts").count()
-    assert runs == 2
+    for _ in range(2):
+        loaded = {r["table_name"]: r["row_count"] for r in jobs.run_load_raw_sources(spark, src, "rerun").collect()}
+        assert loaded["accounts"] == spark.newSession().table("rerun_raw.accounts").count() == pq.read_table(f"{src}/accounts.parquet").num_rows
+
+
+def test_tables_survive_a_failed_write(spark):
+    good = spark.range(5).selectExpr("id", "id % 2 AS part")
+    replace_table(good, "writes.whole")
+    replace_parts(good, "writes.parts", "part")
+    bad = good.selectExpr("id", "part + CAST(raise_error('stop') AS bigint) AS part")
+    with pytest.raises(Exception, match="stop"):
+        replace_table(bad, "writes.whole")
+    with pytest.raises(Exception, match="stop"):
+        replace_parts(bad, "writes.parts", "part", [0, 1])
+    assert spark.table("writes.whole").count() == spark.table("writes.parts").count() == 5
+    # Part 0 is computed from the table itself, part 1 loses its last row and disappears.
+    replace_parts(spark.table("writes.parts").where("part = 0").selectExpr("id + 10 AS id", "part"), "writes.parts", "part", [0, 1])
+    assert sorted(map(tuple, spark.table("writes.parts").collect())) == [(10, 0), (12, 0), (14, 0)]
+    for _ in range(2):
+        appended = append_rows(good, "writes.log")
+    assert appended.count() == 10
+
+
+CSV = {
+    "accounts": 'account_id,account_name,industry,country,signup_date,referral_source,plan_tier,seats,is_trial,churn_flag\n'
+    'A1,"Two\nlines, ""quoted""",,"",2024-01-31,"  spaced  ",Pro,5,true,\nA2,,"x",DE,,,,,,false\n',
+}
+
+
+def test_csv_keeps_empty_text_apart_from_missing(spark, tmp_path):
+    """Made-up accounts with quotes, line breaks, outer spaces and both kinds of nothing."""
+    (tmp_path / "accounts.csv").write_text(CSV["accounts"])
+    rows = [tuple(r) for r in load_csv(spark, "accounts", str(tmp_path / "accounts.csv")).collect()]
+    assert rows == [
+        ("A1", 'Two\nlines, "quoted"', None, "", dt.date(2024, 1, 31), "  spaced  ", "Pro", 5, True, None),
+        ("A2", None, "x", "DE", None, None, None, None, None, False),
+    ]
+
+
+def test_csv_load_fails_whole_and_names_the_file(spark, tmp_path, data_dir):
+    for name in jobs.MODEL_SOURCES:
+        header = ",".join(columns_of(name)) + "\n"
+        (tmp_path / f"{name}.csv").write_text(CSV.get(name, header))
+    found = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in jobs.load_csv_sources(spark, str(tmp_path), "csv").collect()}
+    assert found["accounts", "account_name"] == (2, 1, 19) and found["accounts", "country"] == (2, 0, 2)
+    assert found["accounts", "seats"] == (2, 1, None) and found["churn_events", "feedback_text"] == (0, 0, None)
+    for broken in (CSV["accounts"].replace("Pro,5", "Pro,five"), CSV["accounts"].replace("industry,country", "country,industry")):
+        (tmp_path / "accounts.csv").write_text(broken)
+        with pytest.raises(ValueError, match="accounts.csv"):
+            jobs.load_csv_sources(spark, str(tmp_path), "csv")
+        assert spark.table("csv_raw.accounts").count() == 2
 
 
 def _land(folder: str, index: int, rows: list[dict], schema: pa.Schema) -> None:
@@ -119,11 +168,21 @@ def test_hourly_stream_counts_late_rows(spark):
     assert got == {(t(2024, 5, 1, 9), "high"): (3, 2), (t(2024, 6, 1, 0), None): (1, 0)}
 
 
-def test_quality_report_is_stored_and_tables_have_names(spark, data_dir):
-    target = tempfile.mkdtemp(prefix="revpulse-target-")
-    report = jobs.run_quality_report(spark, os.path.join(data_dir, "odd"), "2024-12-31", target)
-    stored = Catalog(spark, target).read("reporting", "quality_report")
-    assert report.count() == stored.where("as_of = DATE'2024-12-31'").count() == 49
-    session = spark.newSession()
-    assert session.table("reporting.quality_report").count() == 49
-    assert session.table("transform.usage_facts").count() == Catalog(spark, target).read("transform", "usage_facts").count()
+def test_quality_runs_and_named_layers(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    first = jobs.run_quality_report(spark, odd, "2024-12-31", "named").collect()
+    tracked = jobs.run_track_quality_runs(spark, odd, "2024-12-31", "named")
+    assert {tuple(r)[:4] for r in first} == {tuple(r)[:4] for r in tracked.drop("failures_after", "status").collect()}
+    other = spark.newSession()
+    history = other.table("named_quality.runs").where("as_of = DATE'2024-12-31'")
+    assert len(first) == 49 and history.groupBy("run_id").count().where("count = 49").count() == 3
+    # Stored views and tables have the rows and columns of the models, for sessions that didn't build them.
+    models = ModelSet.at(spark, odd, "2024-12-31")
+    for name in ("stg_accounts", "stg_subscriptions", "stg_feature_usage", "usage_facts", "subscription_spine"):
+        assert not differences(spark_rows(other.table(jobs.relation("named", name))), spark_rows(getattr(models, name))), name
+
+
+def test_report_comparison(spark):
+    ddl = "model_name string, check_type string, column_name string, failures bigint, passed boolean"
+    before, after = (frame(spark, ddl, [("m", "unique", str(i), n, n == 0) for i, n in enumerate(run)]) for run in ([0, 0, 2, 2], [0, 1, 0, 3]))
+    assert [r["status"] for r in quality.compare_reports(before, after).orderBy("column_name").collect()] == ["passing", "broken", "fixed", "failing"]
