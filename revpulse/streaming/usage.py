@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revpulse.operators import health, staging
-from revpulse.sources.schemas import FEATURE_USAGE, columns_of
-from revpulse.streaming.common import file_stream, keep_groups, stored_groups
-
+from revpulse.sources.schemas import FEATURE_USAGE
+from revpulse.streaming.common import file_stream, keep_winners
 
 
 def stream_usage_dedup(spark: SparkSession, usage: str, root: str) -> DataFrame:
     """One row per usage id, the winning delivery of all that have arrived at the path ``usage``.
 
-    The rank of a delivery does not depend on when it arrives, so the winner of an id is the smallest
-    rank, and the state store keeps just that. A micro-batch writes only the ids it brings.
+    Which delivery wins does not depend on when it arrives.
     """
-    checkpoint = f"{root}/usage-dedup"
-    deliveries = file_stream(spark, usage, FEATURE_USAGE)
-    keep_groups(deliveries.groupBy("usage_id").agg(F.min(staging.delivery_rank())), checkpoint)
-    found = stored_groups(spark, checkpoint, "usage_id string", f"winner: {staging.delivery_rank_type()}")
-    return found.select("usage_id", *(F.col(f"winner.{c}") for c in columns_of("feature_usage")[1:]))
+    return keep_winners(file_stream(spark, usage, FEATURE_USAGE), "usage_id", staging.stage_feature_usage, f"{root}/usage-dedup")
 
 
 def stream_usage_monthly(spark: SparkSession, usage: str, subs: DataFrame, root: str) -> DataFrame:
