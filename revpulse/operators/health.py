@@ -57,6 +57,39 @@ def monthly_usage(usage_facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_usage_of_facts(usage_facts: DataFrame, subs: DataFrame) -> DataFrame:
+    """``monthly_usage`` of the facts made with ``subs``, without telling single events apart again.
+
+    An event stands in the facts once for each copy of its subscription, so its subscription's rows
+    are counted and divided by the copies. Only counts move, one row per subscription and month.
+    """
+    copies = (
+        subs.where(F.col("account_id").isNotNull())
+        .groupBy("subscription_id", "account_id").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    )
+    per_subscription = (
+        usage_facts.where(F.col("account_id").isNotNull())
+        .groupBy("subscription_id", "account_id", month_start("usage_date").alias("report_month"))
+        .agg(
+            F.count("usage_id").alias("_events"),
+            F.sum("usage_count").alias("_usage"),
+            F.sum("error_count").alias("_errors"),
+            F.count_if(F.col("is_beta_feature")).alias("_beta"),
+            F.sum("usage_duration_secs").alias("_secs"),
+        )
+    )
+    events = F.col("_events") / F.coalesce("_copies", F.lit(1))
+    per_account = per_subscription.join(copies, ["subscription_id", "account_id"], "left").groupBy("account_id", "report_month").agg(
+        F.sum(events.cast("long")).alias("feature_events"),
+        F.sum("_usage").alias("total_usage_count"),
+        F.sum("_errors").alias("total_error_count"),
+        F.sum("_beta").alias("beta_feature_events"),
+        F.sum("_secs").alias("_secs"),
+    )
+    minutes = half_up_ratio("_secs", F.lit(60), 2, as_decimal="decimal(28,2)")
+    return per_account.withColumn("total_usage_duration_mins", minutes).drop("_secs")
+
+
 def monthly_usage_of_owners(staged_usage: DataFrame, subs: DataFrame) -> DataFrame:
     """``monthly_usage`` straight from deduplicated events, summed per subscription before the join.
 

@@ -245,7 +245,8 @@ def run_build_health_reports(spark: SparkSession, location: str, prefix: str = P
     models = ModelSet.at(spark, location)
     usage = replace_table(models.usage_facts, relation(prefix, "usage_facts"))
     tickets = replace_table(models.ticket_facts, relation(prefix, "ticket_facts"))
-    scorecard = health.health_scorecard(health.monthly_usage(usage), health.monthly_support(tickets))
+    monthly = health.monthly_usage_of_facts(usage, models.subscriptions)
+    scorecard = health.health_scorecard(monthly, health.monthly_support(tickets))
     scorecard = replace_table(scorecard, relation(prefix, "health_scorecard"))
     return replace_table(health.health_summary(scorecard), relation(prefix, "health_summary")).select(
         "report_month",
