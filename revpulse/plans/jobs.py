@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from revpulse.functions.dates import date_lit, resolve_as_of
 from revpulse.operators import changes as change_ops
-from revpulse.operators import health, quality, revenue
+from revpulse.operators import facts, health, quality, revenue
 from revpulse.operators.staging import staging_sql
 from revpulse.plans.models import ModelSet
 from revpulse.sources.readers import Sources, check_schema, load_csv, read_source, table_path
@@ -148,18 +148,23 @@ def build_models(models: ModelSet, prefix: str, stored: dict[str, str] | None =
     """Replace the five staging views, seven transform and three reporting tables; each as stored.
 
     The views read the files of the raw tables, or the named tables that ``stored`` gives for some of
-    them. Later models are computed from earlier ones as written, which cuts their lineage.
+    them. Usage events are deduplicated once, into a table that their view shows. Later models are
+    computed from earlier ones as written, which cuts their lineage.
     """
     spark, sources = models.spark, models.sources
     relations = {name: f"parquet.`{table_path(sources.location, name)}`" for name in MODEL_SOURCES} | (stored or {})
-    built = {f"stg_{name}": replace_view(spark, relation(prefix, f"stg_{name}"), staging_sql(name, source)) for name, source in relations.items()}
+    views = {name: staging_sql(name, source) for name, source in relations.items()}
+    events = f"{prefix}_deduplicated.feature_usage"
+    usage = replace_table(models.stg_feature_usage, events)
+    views["feature_usage"] = f"SELECT * FROM {events}"
+    built = {f"stg_{name}": replace_view(spark, relation(prefix, f"stg_{name}"), query) for name, query in views.items()}
 
     def store(name: str, df: DataFrame) -> None:
         built[name] = replace_table(df, relation(prefix, name))
 
     for name in TRANSFORM[:-1]:
-        store(name, getattr(models, name))
-    usage, support = health.monthly_usage(built["usage_facts"]), health.monthly_support(built["ticket_facts"])
+        store(name, facts.usage_facts(usage, models.subscriptions) if name == "usage_facts" else getattr(models, name))
+    usage, support = health.monthly_usage_of_facts(built["usage_facts"], models.subscriptions), health.monthly_support(built["ticket_facts"])
     store("health_scorecard", health.health_scorecard(usage, support, models.health_config))
     store("mrr_waterfall", models.mrr_waterfall)
     store("mrr_summary", revenue.mrr_summary(built["mrr_waterfall"], models.ending_mrr))
