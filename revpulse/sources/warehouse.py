@@ -29,7 +29,7 @@ def _staged(df: DataFrame, table: str) -> str:
     """Write ``df`` beside ``table``; the name it has until then."""
     _ensure_schema(df.sparkSession, table.split(".")[0])
     name = f"{table}__{uuid.uuid4().hex}"
-    df.write.format("parquet").saveAsTable(name)
+    df.write.format("parquet").option("compression", "zstd").saveAsTable(name)
     return name
 
 
