@@ -28,6 +28,7 @@ from revpulse.operators import (
     usage_analytics,
 )
 from revpulse.plans.models import ModelSet
+from revpulse.session import checkpoint_dir
 from revpulse.sources.readers import read_source
 
 
@@ -395,4 +396,6 @@ def run_account_segments_kmeans(spark: SparkSession, location: str, as_of=None,
     features = segments.account_features(
         m.accounts, m.usage_facts, m.ticket_facts, revenue_metrics.arr_as_of(m.stg_subscriptions, m.as_of), m.churn_events
     )
-    return segments.account_segments_kmeans(features, k=k)
+    # Scaling, every pass of k-means and the result read the features, so they are worked out only once.
+    checkpoint_dir(spark)
+    return segments.account_segments_kmeans(features.checkpoint(), k=k)
