@@ -42,6 +42,18 @@ def half_up_ratio(num, den, places: int, scale: int = 1, as_decimal: str | None
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
 
 
+def minutes_half_up(seconds) -> Column:
+    """Whole ``seconds`` (int) as minutes to two places, half up, as ``decimal(18,2)``.
+
+    Equals ``half_up_ratio`` by 60, but works in long integers, many times faster on single events.
+    """
+    s = _col(seconds).cast("long")
+    # 100 / 60 of the seconds plus a half, over the common denominator 6.
+    hundredths = F.call_function("div", F.abs(s) * 10 + 3, F.lit(6))
+    signed = F.when(s < 0, -hundredths).otherwise(hundredths)
+    return (signed.cast("decimal(10,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(18,2)")
+
+
 def round_double_half_up(value, places: int) -> Column:
     """Round a double half up after settling binary error at nine decimal places.
 

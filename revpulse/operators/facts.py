@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.dates import date_lit, month_start
-from revpulse.functions.numeric import half_up_ratio
+from revpulse.functions.numeric import minutes_half_up
 from revpulse.operators.staging import stage_accounts
 from revpulse.sources.schemas import columns_of
 
@@ -141,7 +141,7 @@ def usage_facts(staged_usage: DataFrame, subs: DataFrame) -> DataFrame:
         "feature_name",
         "usage_count",
         "usage_duration_secs",
-        half_up_ratio("usage_duration_secs", F.lit(60), 2, as_decimal="decimal(18,2)").alias("usage_duration_mins"),
+        minutes_half_up("usage_duration_secs").alias("usage_duration_mins"),
         "error_count",
         "is_beta_feature",
     )

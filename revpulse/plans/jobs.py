@@ -144,18 +144,28 @@ def run_source_freshness(spark: SparkSession, location: str, as_of=None) -> Data
 # --------------------------------------------------------------------------- full builds
 
 
-def build_models(models: ModelSet, prefix: str, stored: dict[str, str] | None = None) -> dict[str, DataFrame]:
+def deduplicated_events(prefix: str) -> str:
+    """The name under which a build stores usage events after their deduplication."""
+    return f"{prefix}_deduplicated.feature_usage"
+
+
+def build_models(
+    models: ModelSet, prefix: str, stored: dict[str, str] | None = None, events: str | None = None
+) -> dict[str, DataFrame]:
     """Replace the five staging views, seven transform and three reporting tables; each as stored.
 
     The views read the files of the raw tables, or the named tables that ``stored`` gives for some of
-    them. Usage events are deduplicated once, into a table that their view shows. Later models are
-    computed from earlier ones as written, which cuts their lineage.
+    them. Usage events are deduplicated once, into a table that their view shows; ``events`` names that
+    of an earlier build from the same usage. Later models are computed from earlier ones as written,
+    which cuts their lineage.
     """
     spark, sources = models.spark, models.sources
     relations = {name: f"parquet.`{table_path(sources.location, name)}`" for name in MODEL_SOURCES} | (stored or {})
     views = {name: staging_sql(name, source) for name, source in relations.items()}
-    events = f"{prefix}_deduplicated.feature_usage"
-    usage = replace_table(models.stg_feature_usage, events)
+    if events is None:
+        events = deduplicated_events(prefix)
+        replace_table(models.stg_feature_usage, events)
+    usage = spark.table(events)
     views["feature_usage"] = f"SELECT * FROM {events}"
     built = {f"stg_{name}": replace_view(spark, relation(prefix, f"stg_{name}"), query) for name, query in views.items()}
 
@@ -197,6 +207,7 @@ def run_track_quality_runs(spark: SparkSession, location: str, as_of=None, prefi
     """Which declared checks break or are fixed when the subscription change feed is merged.
 
     The models are built and checked before and after the merge, and both reports join the history.
+    The merge leaves usage events as they are, so both builds share their deduplication.
     """
     models = ModelSet.at(spark, location, as_of)
     before = store_quality_report(build_models(models, prefix), prefix, models.as_of)
@@ -204,7 +215,7 @@ def run_track_quality_runs(spark: SparkSession, location: str, as_of=None, prefi
     table = f"{prefix}_merged_raw.subscriptions"
     merged = replace_table(change_ops.merge_subscription_state(models.subscriptions, feed).select(*SUBSCRIPTION_COLUMNS), table)
     changed = ModelSet(Sources(spark, location, frames={"subscriptions": merged}), models.as_of)
-    built = build_models(changed, f"{prefix}_merged", {"subscriptions": table})
+    built = build_models(changed, f"{prefix}_merged", {"subscriptions": table}, deduplicated_events(prefix))
     return quality.compare_reports(before, store_quality_report(built, prefix, models.as_of))
 
 

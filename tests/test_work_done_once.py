@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from revpulse.operators import facts, health
-from revpulse.plans import reports
+from revpulse.plans import jobs, reports
 from revpulse.plans.jobs import build_models
 from revpulse.plans.models import ModelSet
 from tests.compare import differences, spark_rows
@@ -36,3 +36,9 @@ def test_staged_usage_is_deduplicated_once(spark, data_dir):
     assert not any("feature_usage.parquet" in file for file in staged.inputFiles())  # not the raw rows again
     expected = reports.run_stage_feature_usage(spark, small)
     assert not differences(spark_rows(staged.select(expected.columns)), spark_rows(expected))
+
+
+def test_builds_around_a_merge_share_deduplicated_usage(spark, data_dir):
+    jobs.run_track_quality_runs(spark, os.path.join(data_dir, "sf0.001"), "2024-12-31", "shared")
+    before, after = (set(spark.table(f"{prefix}_staging.stg_feature_usage").inputFiles()) for prefix in ("shared", "shared_merged"))
+    assert before == after
