@@ -70,7 +70,7 @@ def stream_escalation_follow_ups(
 
     first, second = (file_stream(spark, tickets, SUPPORT_TICKETS) for _ in range(2))
     pairs = follow_up_pairs(first, second, file_stream(spark, changes, SUBSCRIPTION_UPDATES), max_lateness)
-    run_until_caught_up(pairs, add, f"{root}/follow-ups-stream")
+    run_until_caught_up(pairs, add, f"{root}/follow-ups-stream", stateful=True)
     return earliest_follow_ups(spark.read.schema(FOLLOW_UP).parquet(found)).select(
         "ticket_id", "account_id", "submitted_at",
         F.when(F.col("follow_up.rank") == 0, "ticket").otherwise("subscription_change").alias("follow_up_type"),
