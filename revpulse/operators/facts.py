@@ -14,12 +14,12 @@ from revpulse.sources.schemas import columns_of
 def _lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join to a parent table. Adaptive execution splits the rows of a very frequent key.
 
-    Rows without a key match nothing; a stand-in key of their own spreads them over all tasks.
+    Rows without a key match nothing; a stand-in key of their own spreads them over all tasks. It is
+    worked out where the join needs it, so that a shuffle doesn't move every key twice.
     """
     stand_in = F.concat(F.lit("\0"), F.xxhash64(*left.columns).cast("string"))
-    keyed = left.withColumn("_key", F.coalesce(F.col(key), stand_in))
-    parents = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key")
-    return keyed.join(parents, "_key", "left").drop("_key")
+    parents = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_parent")
+    return left.join(parents, F.coalesce(F.col(key), stand_in) == F.col("_parent"), "left").drop("_parent")
 
 
 def account_subscription_rollup(staged_subs: DataFrame) -> DataFrame:

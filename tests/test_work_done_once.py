@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from revpulse.operators import facts, health
 from revpulse.plans import jobs, reports
@@ -29,6 +30,19 @@ def test_monthly_usage_of_facts_counts_an_event_once(spark):
     assert counts == {("A", 1): 3, ("A", 2): 1, ("B", 1): 1}
 
 
+def test_usage_moves_to_its_subscriptions_with_each_key_once(spark, capsys):
+    """A usage row without a subscription stays, and one with a repeated subscription is repeated."""
+    subs = table(spark, "subscriptions", "".join(s + ",,,,,,,,,,,,\n" for s in ("S1,A", "S1,A", ",B")))
+    usage = table(spark, "feature_usage", "U1,S1,2024-01-05,f,3,90,1,true\nU2,,2024-01-05,f,3,90,1,true\nU3,S9,2024-01-05,f,3,90,1,true\n")
+    stored = facts.usage_facts(usage, subs.hint("merge"))
+    stored.explain("formatted")
+    moved = [int(columns) for columns in re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out)]
+    assert sorted(moved) == [2, len(usage.columns)]
+    assert sorted((r["usage_id"], r["account_id"]) for r in stored.select("usage_id", "account_id").fillna("").collect()) == [
+        ("U1", "A"), ("U1", "A"), ("U2", ""), ("U3", ""),
+    ]
+
+
 def test_staged_usage_is_deduplicated_once(spark, data_dir):
     small = os.path.join(data_dir, "sf0.001")
     build_models(ModelSet.at(spark, small, "2024-12-31"), "once")
